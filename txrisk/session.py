@@ -36,3 +36,26 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under :func:`work_dir` for one job's output."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+class case_sensitive:
+    """Resolve column names case-sensitively inside a ``with`` block.
+
+    Encoded feature names such as ``cat__ProductCategory_Airtime`` and
+    ``cat__ProductCategory_airtime`` differ only by case; writing them as
+    separate CSV columns needs case-sensitive resolution.  The previous
+    setting is restored on exit.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.before = None
+
+    def __enter__(self):
+        self.before = self.spark.conf.get("spark.sql.caseSensitive", "false")
+        self.spark.conf.set("spark.sql.caseSensitive", "true")
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.caseSensitive", self.before)
+        return False
