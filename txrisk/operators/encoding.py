@@ -50,17 +50,16 @@ def feature_frame(tx: DataFrame, labels: DataFrame | None = None, how: str = "le
 
     The per-customer aggregates (and, when given, the stored labels) travel
     to the rows in one join with hot customers salted.  ``how="inner"`` keeps
-    only rows whose customer has a label.  NaN amounts become null.
+    only rows whose customer has a label.  NaN amounts become null; other
+    columns pass through.
     """
-    base = C.clean_amounts(tx.select(*TRANSACTION_COLUMNS)).withColumn(
-        "event_time", event_time("TransactionStartTime")
-    )
+    base = C.clean_amounts(tx).withColumn("event_time", event_time("TransactionStartTime"))
     aggs = C.customer_aggregates(base).persist(StorageLevel.MEMORY_AND_DISK)
     hot = heavy_keys(aggs, "CustomerId", "transaction_count")
     per_customer = aggs
     if labels is not None:
         per_customer = aggs.join(labels.select("CustomerId", "is_high_risk"), "CustomerId", how)
-    rows = base.select(*TRANSACTION_COLUMNS, "event_time", *C.time_parts("event_time"))
+    rows = base.select("*", *C.time_parts("event_time"))
     return salted_join(rows, per_customer, "CustomerId", how=how, hot=hot)
 
 
