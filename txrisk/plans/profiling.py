@@ -307,3 +307,45 @@ SELECT ProviderId, ChannelId, count(*) AS rows, count(*) FILTER (WHERE FraudResu
        coalesce(sum({_x('Value')}), 0) AS total_value
 FROM transactions GROUP BY ProviderId, ChannelId
 """
+
+
+# Views of the full exploratory profile, in report order.
+REPORT_VIEWS = [
+    "table_overview",
+    "column_kinds",
+    "numeric_summary",
+    "categorical_summary",
+    "missing_report",
+    "value_counts",
+    "histogram",
+    "auto_histogram",
+    "density_curve",
+    "daily_counts",
+    "correlation_matrix",
+    "class_balance",
+    "box_stats",
+    "distinct_customers",
+    "activity_summary",
+    "activity_histogram",
+    "hourly_activity",
+]
+
+
+def profile_transactions_report(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Run the whole exploratory profile and write each view as a table.
+
+    Returns an index: one row per view with its position, row count and the
+    folder it was written to.  Per-row views (the missing-value mask, the
+    outlier list) are left to their own jobs.
+    """
+    from txrisk.session import scratch_path
+
+    base = output_path or scratch_path(spark, "transaction-profile")
+    jobs = globals()
+    index = []
+    for i, view in enumerate(REPORT_VIEWS):
+        path = f"{base}/{view}"
+        jobs[view](spark, data_dir).write.mode("overwrite").parquet(path)
+        rows = spark.read.parquet(path).count()
+        index.append((i, view, rows, path))
+    return spark.createDataFrame(index, "position int, view string, rows bigint, path string")
