@@ -71,6 +71,8 @@ def test_restart_gives_the_batch_answer(spark):
     key = lambda r: tuple(str(v) for v in r)
     for got in (first, again):
         assert sorted(got.collect(), key=key) == sorted(expected.select(*got.columns).collect(), key=key)
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    from txrisk.streaming.sinks import read_current
+
+    quarantine = read_current(spark, os.path.join(out, "quarantine"))
     assert quarantine.count() == 2
     assert {r["reason"] for r in quarantine.collect()} == {"bad_time", "missing_time"}

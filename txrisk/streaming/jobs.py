@@ -18,7 +18,7 @@ from txrisk.plans.ingest import CURRENT_COLUMNS, prepared_deliveries
 from txrisk.plans.scoring import serving_model
 from txrisk.session import scratch_path, work_dir
 from txrisk.sources.tables import SCORING_REQUEST_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from txrisk.streaming.sinks import upsert_buckets, write_batch
+from txrisk.streaming.sinks import read_current, upsert_buckets, write_batch
 from txrisk.streaming.sources import instant, table_stream, wall_clock
 
 # Deliveries arrive in ingested_at order; copies share their ingested_at, so
@@ -73,21 +73,25 @@ def stream_ingest_transactions(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good = batch.where(F.col("event_time").isNotNull()).select(*CURRENT_COLUMNS)
-        upsert_buckets(spark, good, f"{base}/current", ["TransactionId"], "ingested_at")
+        upsert_buckets(spark, good, f"{base}/current", ["TransactionId"], "ingested_at", batch_id)
         bad = batch.where(F.col("event_time").isNull()).select(*TRANSACTION_COLUMNS).withColumn(
             "reason", F.when(F.col("TransactionStartTime").isNull(), "missing_time").otherwise("bad_time")
         )
-        upsert_buckets(spark, bad, f"{base}/quarantine", ["TransactionId", "ingested_at"], "ingested_at")
+        upsert_buckets(spark, bad, f"{base}/quarantine", ["TransactionId", "ingested_at"], "ingested_at", batch_id)
         batch.unpersist()
 
     _run(prepared.writeStream.foreachBatch(apply), f"{base}/_checkpoint", trigger, wait)
     return _read_or_empty(spark, f"{base}/current", CURRENT_COLUMNS, TRANSACTION_SCHEMA, extra="event_time timestamp_ntz")
 
 
-def _read_or_empty(spark, path, columns, schema=None, extra=None, ddl=None):
+def _read_or_empty(spark, path, columns, schema=None, extra=None, ddl=None, versioned=True):
     from txrisk.streaming.sources import is_directory
 
-    if is_directory(spark, path):
+    if versioned:
+        current = read_current(spark, path)
+        if current is not None:
+            return current.select(*columns)
+    elif is_directory(spark, path):
         return spark.read.parquet(path).select(*columns)
     if ddl is None:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -122,7 +126,7 @@ def stream_daily_volume(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, batch.withColumn("__batch", F.lit(batch_id)), f"{base}/daily", ["day"], "__batch", 4)
+        upsert_buckets(spark, batch.withColumn("__batch", F.lit(batch_id)), f"{base}/daily", ["day"], "__batch", batch_id, 4)
 
     _run(daily.writeStream.outputMode("update").foreachBatch(apply), f"{base}/_checkpoint", trigger, wait)
     cols = ["day", "rows", "total_amount", "fraud"]
@@ -151,7 +155,7 @@ def stream_customer_running_totals(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, batch.withColumn("__batch", F.lit(batch_id)), f"{base}/totals", ["CustomerId"], "__batch")
+        upsert_buckets(spark, batch.withColumn("__batch", F.lit(batch_id)), f"{base}/totals", ["CustomerId"], "__batch", batch_id)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(apply), f"{base}/_checkpoint", trigger, wait)
     cols = ["CustomerId", "rows", "total_amount", "last_time", "last_ingested"]
@@ -190,7 +194,7 @@ def stream_fraud_alerts(
     _run(alerts.writeStream.format("parquet").option("path", f"{base}/alerts"), f"{base}/_checkpoint", trigger, wait)
     cols = ["TransactionId", "ingested_at", "CustomerId", "Amount", "event_time"]
     return _read_or_empty(
-        spark, f"{base}/alerts", cols,
+        spark, f"{base}/alerts", cols, versioned=False,
         ddl="TransactionId string, ingested_at timestamp_ntz, CustomerId string, Amount double, event_time timestamp_ntz",
     )
 
@@ -236,7 +240,7 @@ def stream_hourly_windows_with_watermark(
             "total_amount",
             F.lit(batch_id).alias("__batch"),
         )
-        upsert_buckets(spark, out, f"{base}/windows", ["window_start"], "__batch", 8)
+        upsert_buckets(spark, out, f"{base}/windows", ["window_start"], "__batch", batch_id, 8)
         latest = batch.agg(F.max("__latest")).first()[0]
         if latest is not None:
             spark.createDataFrame([(batch_id, latest)], "batch long, latest timestamp").write.mode(
@@ -293,8 +297,8 @@ def score_requests_stream(
     _run(results.writeStream.foreachBatch(apply), f"{base}/_checkpoint", trigger, wait)
     cols = ["record_id", "status", "reason", "risk_probability", "predicted_class", "model_uri"]
     ddl = "record_id bigint, status string, reason string, risk_probability double, predicted_class int, model_uri string"
-    return _read_or_empty(spark, f"{base}/scores", cols, ddl=ddl).unionByName(
-        _read_or_empty(spark, f"{base}/rejects", cols, ddl=ddl)
+    return _read_or_empty(spark, f"{base}/scores", cols, ddl=ddl, versioned=False).unionByName(
+        _read_or_empty(spark, f"{base}/rejects", cols, ddl=ddl, versioned=False)
     )
 
 

@@ -1,11 +1,15 @@
-"""Sinks that make micro-batch replays harmless.
-
-``upsert_buckets`` merges a batch into a table partitioned by a hash bucket
-of its key: only the buckets the batch touches are read, merged (the latest
-version of each key wins) and rewritten with dynamic partition overwrite.
-Re-applying a batch gives the same table, so a batch replayed after a
-restart changes nothing.  ``write_batch`` stores a batch's rows under their
-batch id, overwriting on replay.
+"""Sinks that make micro-batch replays and crashes harmless.
+
+``upsert_buckets`` merges a batch into a keyed table split into hash
+buckets.  Each batch writes new versions of the buckets it touches to its own
+folder, ``<path>/batch=<id>/bucket=<k>``; a folder only counts once its
+``_SUCCESS`` marker exists.  The current table is, for every bucket, its
+version from the newest committed batch.  So a crash mid-write leaves the
+previous versions untouched, and a replayed batch rewrites the same folder
+from the same inputs.  Within a bucket the latest version of each key wins.
+
+``write_batch`` stores a batch's rows under their batch id, overwriting on
+replay.
 """
 
 from __future__ import annotations
@@ -15,11 +19,42 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.streaming.sources import is_directory
-
 BUCKET = "bucket"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def bucket_versions(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
+    """Folder of the newest committed version of each bucket.
+
+    Only batches below ``before`` count when it is given.
+    """
+    jvm, root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return {}
+    latest: dict[int, tuple[int, str]] = {}
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("batch=")):
+            continue
+        batch = int(name.split("=", 1)[1])
+        if before is not None and batch >= before:
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            continue
+        for sub in fs.listStatus(st.getPath()):
+            sname = sub.getPath().getName()
+            if sub.isDirectory() and sname.startswith(f"{BUCKET}="):
+                b = int(sname.split("=", 1)[1])
+                if b not in latest or latest[b][0] < batch:
+                    latest[b] = (batch, sub.getPath().toString())
+    return {b: p for b, (_, p) in latest.items()}
+
+
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` per key (combines map-side)."""
     payload = [c for c in df.columns if c not in keys]
@@ -33,31 +68,32 @@ def upsert_buckets(
     path: str,
     keys: Sequence[str],
     order: str,
+    batch_id: int,
     buckets: int = 32,
 ) -> None:
-    """Merge ``updates`` into the bucketed table at ``path`` (latest ``order`` wins)."""
+    """Merge ``updates`` into the versioned bucket table at ``path``."""
     keyed = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+    touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
     if not touched:
         return
+    versions = bucket_versions(spark, path, before=batch_id)
+    old = [versions[b] for b in touched if b in versions]
     combined = keyed
-    if is_directory(spark, path):
-        existing = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        combined = existing.unionByName(keyed.select(*existing.columns))
+    if old:
+        existing = spark.read.parquet(*old)
+        combined = existing.unionByName(keyed.drop(BUCKET)).withColumn(
+            BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+        )
     merged = latest_by_key(combined, [*keys, BUCKET], order)
-    # Materialise in the reliable checkpoint folder before overwriting the
-    # partitions the merge read from.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def read_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{path}/batch={batch_id}")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current table: each bucket's newest committed version (or None)."""
+    versions = bucket_versions(spark, path)
+    if not versions:
+        return None
+    return spark.read.parquet(*versions.values())
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
