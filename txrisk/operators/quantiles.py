@@ -31,6 +31,7 @@ from txrisk.functions import nan_to_null
 
 DEFAULT_LIMIT = 1_000_000
 DEFAULT_ACCURACY = 10_000
+MAX_ROUNDS = 8
 
 
 def _bracket_cond(x, lo, hi):
@@ -92,54 +93,58 @@ def column_stats(
                     hi = approx[2 * j + 1] if p + delta < 1 else None
                     targets[(i, k)] = [lo, hi, None, None]
 
-    # Count rows below and inside each bracket; narrow brackets that are
-    # still too wide.  Bad guesses (rank outside the bracket) open the bracket.
-    for _ in range(64):
+    # Count rows below and inside each bracket, open brackets whose guess
+    # missed the rank, and narrow brackets that still hold too many rows.
+    def recount():
         pending = [t for t, v in targets.items() if v[2] is None]
-        if pending:
-            aggs = []
-            for (i, k) in pending:
-                lo, hi = targets[(i, k)][0], targets[(i, k)][1]
-                x = F.col(names[i])
-                below = F.count_if(x < F.lit(lo)) if lo is not None else F.lit(0)
-                aggs += [below, F.count_if(_bracket_cond(x, lo, hi))]
-            got = data.agg(*aggs).first()
-            for m, t in enumerate(pending):
-                targets[t][2], targets[t][3] = got[2 * m], got[2 * m + 1]
-        wide = []
-        for (i, k), v in targets.items():
-            lo, hi, below, inside = v
-            r = k - below
-            if r < 0:
-                v[0], v[2] = None, None
-                wide.append(None)
-            elif r >= inside:
-                v[1], v[2] = None, None
-                wide.append(None)
-            elif inside > limit:
-                wide.append((i, k))
-        if any(w is None for w in wide):
-            continue
+        if not pending:
+            return
+        aggs = []
+        for (i, k) in pending:
+            lo, hi = targets[(i, k)][0], targets[(i, k)][1]
+            x = F.col(names[i])
+            below = F.count_if(x < F.lit(lo)) if lo is not None else F.lit(0)
+            aggs += [below, F.count_if(_bracket_cond(x, lo, hi))]
+        got = data.agg(*aggs).first()
+        for m, t in enumerate(pending):
+            targets[t][2], targets[t][3] = got[2 * m], got[2 * m + 1]
+
+    def settle():
+        # Each target can be opened at most twice, so this ends.
+        while True:
+            recount()
+            missed = False
+            for (i, k), v in targets.items():
+                r = k - v[2]
+                if r < 0:
+                    v[0], v[2], missed = None, None, True
+                elif r >= v[3]:
+                    v[1], v[2], missed = None, None, True
+            if not missed:
+                return
+
+    for _ in range(MAX_ROUNDS):
+        settle()
+        wide = [(i, k) for (i, k), v in targets.items() if v[3] > limit]
         if not wide:
             break
         aggs = []
         for (i, k) in wide:
             lo, hi, below, inside = targets[(i, k)]
             q = (k - below) / inside
+            d = max(delta, 4.0 / inside)
             x = F.col(names[i])
             inner = F.when(_bracket_cond(x, lo, hi), x)
-            aggs.append(
-                F.percentile_approx(
-                    inner, [max(0.0, q - delta), min(1.0, q + delta)], accuracy
-                )
-            )
+            aggs.append(F.percentile_approx(inner, [max(0.0, q - d), min(1.0, q + d)], accuracy))
         got = data.agg(*aggs).first()
         for m, (i, k) in enumerate(wide):
             lo, hi, below, inside = targets[(i, k)]
             q = (k - below) / inside
-            new_lo = got[m][0] if q - delta > 0 else lo
-            new_hi = got[m][1] if q + delta < 1 else hi
+            d = max(delta, 4.0 / inside)
+            new_lo = got[m][0] if q - d > 0 else lo
+            new_hi = got[m][1] if q + d < 1 else hi
             targets[(i, k)] = [new_lo, new_hi, None, None]
+    settle()
 
     values = _select(data, names, targets) if targets else {}
     for i, c in enumerate(columns):
