@@ -138,25 +138,28 @@ class EncoderStats:
 
 
 def fit_numeric(frame: DataFrame, features: Sequence[str]) -> list[NumericStat]:
-    """Exact medians, then mean and population std (1 if 0) after filling."""
+    """Exact medians, then mean and population std (1 if 0) after filling.
+
+    The filled column is the non-null values plus ``null_count`` copies of
+    the median, so its mean and variance follow from the non-null values'
+    count, mean and variance by the parallel-variance formula: no second
+    pass over the rows.
+    """
     stats = column_stats(frame, features, (0.5,))
-    total = frame.count()
     out = []
     for c in features:
         s = stats[c]
+        total, n1 = s["rows"], s["n"]
         med = s["q"][0.5]
-        out.append(NumericStat(c, None if med is None else float(med), int(total - s["n"])))
-    kept = [s for s in out if s.median is not None]
-    if kept:
-        aggs = []
-        for s in kept:
-            filled = F.coalesce(nan_to_null(F.col(s.feature).cast("double")), F.lit(s.median))
-            aggs += [F.avg(filled), F.stddev_pop(filled)]
-        row = frame.agg(*aggs).first()
-        for i, s in enumerate(kept):
-            s.mean = float(row[2 * i])
-            std = float(row[2 * i + 1])
-            s.scale = std if std != 0 else 1.0
+        ns = NumericStat(c, None if med is None else float(med), int(total - n1))
+        if med is not None:
+            n0 = total - n1
+            delta = float(med) - float(s["mean"])
+            mean = float(s["mean"]) + delta * n0 / total
+            m2 = float(s["var_pop"]) * n1 + delta * delta * n1 * n0 / total
+            std = (m2 / total) ** 0.5
+            ns.mean, ns.scale = mean, (std if std != 0 else 1.0)
+        out.append(ns)
     return out
 
 
@@ -186,14 +189,20 @@ def fit_categorical(
         .groupBy("feature", "s", "n", "missing")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    sizes = counts.where(~F.col("missing")).groupBy("feature").count().collect()
-    for r in sizes:
-        if r["count"] > max_vocabulary:
-            raise ValueError(
-                f"categorical feature {r['feature']} has {r['count']} values, more than "
-                f"{max_vocabulary}; raise max_vocabulary or drop the feature"
-            )
-    rows = counts.collect()
+    # One guarded collect: more rows than the caps allow means some feature's
+    # vocabulary is too large.
+    cap = max_vocabulary * len(features) + len(features)
+    rows = counts.limit(cap + 1).collect()
+    per_feature: dict = {}
+    for r in rows:
+        if not r["missing"]:
+            per_feature[r["feature"]] = per_feature.get(r["feature"], 0) + 1
+    too_big = [f for f, k in per_feature.items() if k > max_vocabulary]
+    if too_big or len(rows) > cap:
+        raise ValueError(
+            f"categorical features {too_big or features} have more than {max_vocabulary} values; "
+            "raise max_vocabulary or drop the feature"
+        )
     out = []
     for c in features:
         mine = [r for r in rows if r["feature"] == c]

@@ -170,13 +170,12 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
-def _moments(df: DataFrame, columns: Sequence[str]) -> list[tuple]:
-    aggs = []
-    for c in columns:
-        x = nan_to_null(F.col(c).cast("double"))
-        aggs += [F.avg(x), F.stddev_samp(x)]
-    row = df.agg(*aggs).first()
-    return [(row[2 * i], row[2 * i + 1]) for i in range(len(columns))]
+def _sample_std(s: dict):
+    """Sample standard deviation from :func:`column_stats` moments."""
+    n, var = s["n"], s["var_pop"]
+    if not n or n < 2 or var is None:
+        return None
+    return math.sqrt(max(0.0, float(var)) * n / (n - 1))
 
 
 def _f(v):
@@ -186,17 +185,16 @@ def _f(v):
 def numeric_summary(spark: SparkSession, df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column."""
     stats = column_stats(df, columns, (0.25, 0.5, 0.75))
-    moments = _moments(df, columns)
     rows = []
-    for c, (mean, std) in zip(columns, moments):
+    for c in columns:
         s = stats[c]
         n = s["n"]
         rows.append(
             (
                 c,
                 n,
-                _f(mean) if n else None,
-                _f(std) if n and n >= 2 else None,
+                _f(s["mean"]) if n else None,
+                _sample_std(s),
                 _f(s["min"]),
                 _f(s["q"][0.25]),
                 _f(s["q"][0.5]),
@@ -347,11 +345,11 @@ def density_curve(
     combined with partial aggregation.
     """
     stats = column_stats(df, columns, (0.25, 0.75))
-    moments = _moments(df, columns)
     params = []
-    for c, (mean, std) in zip(columns, moments):
+    for c in columns:
         s = stats[c]
         n = s["n"]
+        std = _sample_std(s)
         if not n or std is None or std <= 0 or s["min"] == s["max"]:
             continue
         h = std * n ** (-0.2)

@@ -52,8 +52,9 @@ def column_stats(
 ) -> dict:
     """Count, min, max and exact interpolated quantiles of numeric columns.
 
-    NaN counts as null.  Returns ``{column: {"n", "min", "max", "q": {p: v}}}``
-    with ``None`` statistics for a column without values.
+    NaN counts as null.  Returns ``{column: {"n", "min", "max", "mean",
+    "var_pop", "rows", "q": {p: v}}}`` (``rows`` counts all rows, ``n`` the
+    values) with ``None`` statistics for a column without values.
     """
     probs = list(probs)
     names = [f"__q{i}" for i in range(len(columns))]
@@ -62,35 +63,45 @@ def column_stats(
     )
     delta = 8.0 / accuracy
 
-    first = []
+    # Pass 1: count, range and stable moments of every column, plus the row
+    # count.  Only columns too large to rank directly get a sketch pass.
+    first = [F.count(F.lit(1))]
     for n in names:
-        first += [F.count(n), F.min(n), F.max(n)]
-        guesses = []
-        for p in probs:
-            guesses += [max(0.0, p - delta), min(1.0, p + delta)]
-        if guesses:
-            first.append(F.percentile_approx(n, guesses, accuracy))
+        first += [F.count(n), F.min(n), F.max(n), F.avg(n), F.var_pop(n)]
     row = data.agg(*first).first()
-
+    rows_total = row[0]
     stats: dict = {}
-    targets = {}  # (col index, rank) -> [lo, hi, below, inside, q_rel]
-    step = 4 if probs else 3
-    for i, (c, n) in enumerate(zip(columns, names)):
-        cnt, mn, mx = row[i * step], row[i * step + 1], row[i * step + 2]
-        approx = row[i * step + 3] if probs else None
-        stats[c] = {"n": cnt, "min": mn, "max": mx, "q": {}}
-        if cnt == 0:
+    for i, c in enumerate(columns):
+        cnt, mn, mx, mean, var = row[1 + 5 * i: 6 + 5 * i]
+        stats[c] = {"n": cnt, "min": mn, "max": mx, "mean": mean, "var_pop": var, "rows": rows_total, "q": {}}
+
+    big = [i for i, c in enumerate(columns) if probs and stats[c]["n"] > limit]
+    approx = {}
+    if big:
+        aggs = []
+        for i in big:
+            guesses = []
+            for p in probs:
+                guesses += [max(0.0, p - delta), min(1.0, p + delta)]
+            aggs.append(F.percentile_approx(names[i], guesses, accuracy))
+        got = data.agg(*aggs).first()
+        approx = {i: got[m] for m, i in enumerate(big)}
+
+    targets = {}  # (col index, rank) -> [lo, hi, below, inside]
+    for i, c in enumerate(columns):
+        cnt = stats[c]["n"]
+        if not cnt:
             continue
         for j, p in enumerate(probs):
             pos = p * (cnt - 1)
             for k in {math.floor(pos), math.ceil(pos)}:
                 if (i, k) in targets:
                     continue
-                if cnt <= limit or approx is None:
+                if i not in approx:
                     targets[(i, k)] = [None, None, 0, cnt]
                 else:
-                    lo = approx[2 * j] if p - delta > 0 else None
-                    hi = approx[2 * j + 1] if p + delta < 1 else None
+                    lo = approx[i][2 * j] if p - delta > 0 else None
+                    hi = approx[i][2 * j + 1] if p + delta < 1 else None
                     targets[(i, k)] = [lo, hi, None, None]
 
     # Count rows below and inside each bracket, open brackets whose guess
@@ -161,33 +172,35 @@ def column_stats(
 
 
 def _select(data: DataFrame, names: Sequence[str], targets: dict) -> dict:
-    """Exact k-th smallest value for every target, inside its bracket."""
-    keys = list(targets)
-    items = []
-    for tid, (i, k) in enumerate(keys):
-        lo, hi, below, inside = targets[(i, k)]
-        x = F.col(names[i])
-        items.append(
-            F.when(
-                _bracket_cond(x, lo, hi),
-                F.struct(F.lit(tid).alias("tid"), x.alias("x")),
-            )
-        )
+    """Exact k-th smallest value for every target, inside its bracket.
+
+    Targets sharing a column and bracket share one ranking: the bracket's
+    rows are counted per distinct value and given cumulative counts by a
+    window partitioned by bracket; each target then picks the value whose
+    cumulative range holds its rank.
+    """
+    brackets: dict = {}
+    for (i, k), (lo, hi, below, inside) in targets.items():
+        brackets.setdefault((i, lo, hi), len(brackets))
+    items = [
+        F.when(_bracket_cond(F.col(names[i]), lo, hi), F.struct(F.lit(bid).alias("bid"), F.col(names[i]).alias("x")))
+        for (i, lo, hi), bid in brackets.items()
+    ]
     exploded = data.select(F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("s"))
-    counts = exploded.groupBy(F.col("s.tid").alias("tid"), F.col("s.x").alias("x")).agg(
+    counts = exploded.groupBy(F.col("s.bid").alias("bid"), F.col("s.x").alias("x")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
-    w = Window.partitionBy("tid").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("bid").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
     ranked = counts.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
-    wanted = F.create_map(
-        *[
-            item
-            for tid, t in enumerate(keys)
-            for item in (F.lit(tid), F.lit(t[1] - targets[t][2]))
-        ]
+    keys = list(targets)
+    wanted = [
+        (tid, brackets[(i, targets[(i, k)][0], targets[(i, k)][1])], k - targets[(i, k)][2])
+        for tid, (i, k) in enumerate(keys)
+    ]
+    want = ranked.sparkSession.createDataFrame(wanted, "tid int, bid int, r long")
+    picked = ranked.join(F.broadcast(want), "bid").where(
+        (F.col("before") <= F.col("r")) & (F.col("r") < F.col("before") + F.col("cnt"))
     )
-    r = wanted[F.col("tid")]
-    picked = ranked.where((F.col("before") <= r) & (r < F.col("before") + F.col("cnt")))
     out = {}
     for row in picked.select("tid", "x").collect():
         out[keys[row["tid"]]] = row["x"]

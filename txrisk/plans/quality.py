@@ -76,25 +76,32 @@ def transaction_quality_report(
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions delivered more than once, with whether the amount changed.
 
-    Null and NaN amounts count as one value, "missing".
+    Null and NaN amounts count as one value, "missing".  Rows equal in
+    TransactionId and ingested_at are identical, so rows are first reduced to
+    one row per delivery with its copy count; the per-transaction step then
+    needs no distinct aggregate: two or more amounts exist exactly when the
+    least and greatest amount keys differ.
     """
     tx = read_transactions(spark, data_dir)
     amount = nan_to_null("Amount")
-    per_tx = tx.groupBy("TransactionId").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("ingested_at").alias("versions"),
+    key = F.when(amount.isNull(), F.lit("missing")).otherwise(amount.cast("string"))
+    per_delivery = tx.groupBy("TransactionId", "ingested_at").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(key).alias("lo"), F.max(key).alias("hi")
+    )
+    per_tx = per_delivery.groupBy("TransactionId").agg(
+        F.sum("copies").alias("deliveries"),
+        F.count(F.lit(1)).alias("versions"),
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"),
-        F.count_distinct(amount).alias("__amounts"),
-        F.max(amount.isNull().cast("int")).alias("__missing"),
+        (F.min("lo") != F.max("hi")).alias("amount_changed"),
     )
     return per_tx.where(F.col("deliveries") >= 2).select(
         "TransactionId",
-        "deliveries",
+        F.col("deliveries").cast("bigint").alias("deliveries"),
         "versions",
         "first_ingested",
         "last_ingested",
-        ((F.col("__amounts") + F.col("__missing")) >= 2).alias("amount_changed"),
+        "amount_changed",
     )
 
 
