@@ -23,22 +23,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around event-time text before it is read.
+_BLANKS = " \t\n\r\f\u000b"
+
+
 def event_time(text="TransactionStartTime") -> Column:
     """Parse raw event-time text as a UTC wall-clock ``timestamp_ntz``.
 
     Only the four forms of :data:`EVENT_TIME_PATTERN` are read; a date-only
     text means midnight.  Anything else -- blanks, ``N/A``, day-first dates,
     impossible dates such as month 13 or February 30 -- gives null.  The
-    strict ``try_cast`` never rolls an impossible date over.
+    strict ``try_cast`` never rolls an impossible date over.  One regular
+    expression validates the form; the date and clock then sit at fixed
+    positions of the trimmed text.
     """
     text = _col(text)
-    date = F.regexp_extract(text, EVENT_TIME_PATTERN, 1)
-    clock = F.concat(
-        F.regexp_extract(text, EVENT_TIME_PATTERN, 2),
-        F.regexp_extract(text, EVENT_TIME_PATTERN, 3),
-    )
-    clock = F.when(clock == "", F.lit("00:00:00")).otherwise(clock)
-    stamp = F.concat(date, F.lit(" "), clock).try_cast("timestamp_ntz")
+    trimmed = F.btrim(text, F.lit(_BLANKS))
+    clock = F.when(F.length(trimmed) >= 19, F.substring(trimmed, 12, 8)).otherwise(F.lit("00:00:00"))
+    stamp = F.concat(F.substring(trimmed, 1, 10), F.lit(" "), clock).try_cast("timestamp_ntz")
     return F.when(text.rlike(EVENT_TIME_PATTERN), stamp)
 
 
