@@ -67,4 +67,6 @@ def test_median_imputer_rank_bounds(spark, medium_dir):
         )
         n = len(vals)
         lo, hi = vals[max(0, math.floor(0.499 * n) - 1)], vals[min(n - 1, math.ceil(0.501 * n))]
-        assert lo <= med <= hi
+        # Spark and DuckDB may differ in the last bit of a derived feature.
+        slack = 1e-9 * max(abs(lo), abs(hi), 1.0)
+        assert lo - slack <= med <= hi + slack

@@ -76,3 +76,37 @@ def test_restart_gives_the_batch_answer(spark):
     quarantine = read_current(spark, os.path.join(out, "quarantine"))
     assert quarantine.count() == 2
     assert {r["reason"] for r in quarantine.collect()} == {"bad_time", "missing_time"}
+
+
+def test_scores_and_alerts_ignore_copies_across_restarts(spark, small_dir):
+    # Requests and deliveries made up for the test; copies land in later files.
+    landing = tempfile.mkdtemp(prefix="requests-")
+    req_schema = "record_id long, received_at timestamp_ntz, body string"
+    t0 = dt.datetime(2026, 2, 1, 9, 0, 0)
+    batches = [
+        [(1, t0, '{"features":{"num__Amount":1.0}}'), (2, t0, "{}")],
+        [(1, t0, '{"features":{"num__Amount":1.0}}'), (3, t0 + dt.timedelta(minutes=5), '{"features":{"num__Value":"2"}}')],
+    ]
+    out = tempfile.mkdtemp(prefix="scores-")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, req_schema).coalesce(1).write.parquet(os.path.join(landing, f"p{i}"))
+        got = S.score_requests_stream(spark, small_dir, output_path=out, source_path=os.path.join(landing, "*"))
+    ids = sorted(r["record_id"] for r in got.collect())
+    assert ids == [1, 2, 3]
+    assert {r["record_id"]: r["status"] for r in got.collect()}[2] == "rejected"
+
+    deliveries = tempfile.mkdtemp(prefix="deliveries-")
+    alerts_out = tempfile.mkdtemp(prefix="alerts-")
+    volume_out = tempfile.mkdtemp(prefix="volume-")
+    files = [
+        [_row("F1", 1, 10.0, fraud=1), _row("F2", 2, 5.0)],
+        [_row("F1", 1, 10.0, fraud=1), _row("F1", 9, 12.0, fraud=1)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, TRANSACTION_SCHEMA).coalesce(1).write.parquet(os.path.join(deliveries, f"p{i}"))
+        src = os.path.join(deliveries, "*")
+        alerts = S.stream_fraud_alerts(spark, "", output_path=alerts_out, source_path=src)
+        volume = S.stream_daily_volume(spark, "", output_path=volume_out, source_path=src)
+    assert sorted((r["TransactionId"], r["Amount"]) for r in alerts.collect()) == [("F1", 10.0), ("F1", 12.0)]
+    day = volume.collect()
+    assert len(day) == 1 and day[0]["rows"] == 3 and day[0]["total_amount"] == 27.0 and day[0]["fraud"] == 2

@@ -68,3 +68,21 @@ def test_one_class_is_refused(spark):
     df = spark.createDataFrame([(1.0,), (1.0,)], "label double")
     with pytest.raises(ValueError):
         T.require_both_classes(df)
+
+
+def test_training_table_csv_reads_back_and_saved_model_scores(spark, small_dir):
+    from txrisk.sources import read_training_table
+
+    out = tempfile.mkdtemp(prefix="tt-")
+    table = Fe.training_table_from_stored_labels(spark, small_dir, output_path=os.path.join(out, "csv"))
+    back = read_training_table(spark, os.path.join(out, "csv"))
+    names = Fe.fitted_encoder(spark, small_dir)[1].names()
+    assert back.columns == ["features", "is_high_risk"]
+    assert back.schema["features"].metadata["names"] == names
+    assert back.count() == table.count()
+    model_path = os.path.join(out, "m")
+    Tr.fit_logistic_risk_model(spark, small_dir, output_path=model_path)
+    scored = Tr.score_with_saved_model(spark, small_dir, model_path)
+    rows = scored.collect()
+    assert len(rows) == spark.read.parquet(os.path.join(small_dir, "transactions.parquet")).count()
+    assert all(0.0 <= r["risk_probability"] <= 1.0 and r["predicted_class"] in (0, 1) for r in rows)

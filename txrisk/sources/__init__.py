@@ -11,7 +11,7 @@ from txrisk.sources.tables import (
     read_model_terms,
     read_segment_centres,
 )
-from txrisk.sources.csv import write_csv, read_csv
+from txrisk.sources.csv import write_csv, read_csv, read_training_table
 
 __all__ = [
     "TRANSACTION_SCHEMA",
@@ -25,4 +25,5 @@ __all__ = [
     "read_segment_centres",
     "write_csv",
     "read_csv",
+    "read_training_table",
 ]

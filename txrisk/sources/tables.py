@@ -97,15 +97,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema=None, spread_rows: bool = False
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; fact tables may be spread (see :func:`spread`)."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return spread(reader.parquet(table_path(data_dir, name)))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "transactions", TRANSACTION_SCHEMA)
+    return read_table(spark, data_dir, "transactions", TRANSACTION_SCHEMA, spread_rows=True)
 
 
 def read_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ def read_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "scoring_requests", SCORING_REQUEST_SCHEMA)
+    return read_table(spark, data_dir, "scoring_requests", SCORING_REQUEST_SCHEMA, spread_rows=True)
 
 
 def read_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
