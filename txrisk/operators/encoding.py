@@ -25,7 +25,6 @@ from txrisk.functions import event_time, nan_to_null
 from txrisk.operators import customers as C
 from txrisk.operators.quantiles import column_stats
 from txrisk.operators.skew import heavy_keys, salted_join
-from txrisk.sources.tables import TRANSACTION_COLUMNS
 
 # Numeric and categorical features of the risk model, in model order.
 NUMERIC_FEATURES = [

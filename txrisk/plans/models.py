@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.operators import encoding as E
 from txrisk.operators import metrics as M
 from txrisk.operators import registry as R
 from txrisk.plans.features import fitted_encoder, labelled_feature_rows
