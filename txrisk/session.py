@@ -12,9 +12,10 @@ from pyspark.sql import SparkSession
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode
-    session without that setting gets a fresh temporary folder, which is then
-    recorded in the session so later jobs reuse it.
+    The cluster names it in ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder is set).  Only a local-mode session without either
+    gets a fresh temporary folder, which becomes the context's checkpoint
+    folder so later jobs reuse it.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
@@ -28,9 +29,10 @@ def work_dir(spark: SparkSession) -> str:
             "folder for checkpoints and intermediate tables"
         )
     path = tempfile.mkdtemp(prefix="txrisk-")
-    spark.conf.set("spark.checkpoint.dir", path)
+    # spark.checkpoint.dir cannot change in a running session; the context's
+    # checkpoint folder can, and later calls find it there.
     spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    return path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
