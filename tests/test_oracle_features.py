@@ -15,6 +15,7 @@ CASES = [
     (Fe.encode_features, Fe.ENCODE_FEATURES_SQL),
     (Mo.resolve_serving_model, Mo.RESOLVE_SERVING_MODEL_SQL),
     (Mo.score_transactions_with_model, Mo.SCORE_TRANSACTIONS_WITH_MODEL_SQL),
+    (Mo.transaction_score_daily, Mo.TRANSACTION_SCORE_DAILY_SQL),
     (Mo.evaluate_stored_model, Mo.EVALUATE_STORED_MODEL_SQL),
     (Mo.metrics_by_category, Mo.METRICS_BY_CATEGORY_SQL),
     (Mo.compare_registered_models, Mo.COMPARE_REGISTERED_MODELS_SQL),

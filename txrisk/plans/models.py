@@ -42,6 +42,29 @@ def score_transactions_with_model(
     )
 
 
+def transaction_score_daily(spark: SparkSession, data_dir: str, model_uri: str | None = None) -> DataFrame:
+    """Daily score monitoring of transactions under the serving model.
+
+    Per event day (rows without a parsed event time are left out): rows,
+    mean risk probability and rows predicted high risk.  A drifting mean or
+    share signals that newer transactions no longer look like the ones the
+    model was fitted on.
+    """
+    uri, weights = _model(spark, data_dir, model_uri)
+    frame, stats = fitted_encoder(spark, data_dir)
+    p = R.logistic(R.linear_score(weights, stats.named_expressions()))
+    return (
+        frame.where(F.col("event_time").isNotNull())
+        .groupBy(F.to_date("event_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(p).alias("mean_probability"),
+            F.count_if(p >= 0.5).alias("high_risk"),
+        )
+        .withColumn("model_uri", F.lit(uri))
+    )
+
+
 def evaluate_stored_model(spark: SparkSession, data_dir: str, model_uri: str | None = None) -> DataFrame:
     """Confusion counts and metrics of a stored model on labelled rows."""
     _, weights = _model(spark, data_dir, model_uri)
@@ -130,6 +153,15 @@ SELECT e.TransactionId, e.ingested_at, e.CustomerId, 1 / (1 + exp(-score)) AS ri
 FROM scores s JOIN e USING (rid) WHERE s.model_uri = {_DEFAULT_URI_SQL}
 """
 
+TRANSACTION_SCORE_DAILY_SQL = f"""
+WITH {_SCORES_SQL}
+SELECT CAST(t.event_time AS DATE) AS day, count(*) AS rows, avg(1 / (1 + exp(-score))) AS mean_probability,
+       count(*) FILTER (WHERE 1 / (1 + exp(-score)) >= 0.5) AS high_risk, s.model_uri
+FROM scores s JOIN t USING (rid)
+WHERE s.model_uri = {_DEFAULT_URI_SQL} AND t.event_time IS NOT NULL
+GROUP BY 1, s.model_uri
+"""
+
 _LABELLED_SQL = f"""
 {_SCORES_SQL},
 lab AS (SELECT e.rid, e.category, l.is_high_risk AS y, s.model_uri, CAST(s.score > 0 AS INTEGER) AS p
