@@ -4,11 +4,12 @@ A single customer may hold a large share of all transactions.  A plain
 sort-merge join would send all of that customer's rows to one task.  Here the
 few heavy keys are found from exact per-key counts (their number is bounded
 by ``1 / fraction``, so they can be brought to the driver as literals), the
-big side's rows of those keys are spread over ``salts`` buckets at random, and
-the small side's rows of those keys are replicated once per bucket.  Whatever
-bucket a row draws, it meets exactly one copy of its partner row, so the
-result does not depend on the draw (a retried task may draw differently and
-still produce the same rows).  Identical copies of one row are spread too.
+big side's rows of those keys are spread over ``salts`` buckets by a hash of
+the row's content, and the small side's rows of those keys are replicated
+once per bucket.  The bucket is a pure function of the row, so a map task
+recomputed after an executor loss sends every row to the same bucket as
+before and no row is joined twice or lost.  (Identical copies of one row
+share a bucket; de-duplicate deliveries first when copies dominate a key.)
 Other keys join unchanged.
 """
 
@@ -69,9 +70,10 @@ def salted_join(
     if not hot:
         return big.join(small, on=key, how=how)
     is_hot: Column = F.col(key).isin(hot)
+    spread_by = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = big.withColumn(
         _SALT,
-        F.when(is_hot, F.floor(F.rand() * F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+        F.when(is_hot, F.pmod(spread_by, F.lit(salts))).otherwise(F.lit(0)).cast("int"),
     )
     small_salted = small.withColumn(
         _SALT,
