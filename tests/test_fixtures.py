@@ -166,3 +166,24 @@ def test_request_scoring(spark):
             assert r.predicted_class == cls
         else:
             assert (r.status, r.reason, r.risk_probability, r.predicted_class) == ("rejected", outcome, None, None)
+
+
+def test_rfm_does_not_depend_on_session_time_zone(spark):
+    # A snapshot falling into New York's 2025 spring-forward gap.
+    rows = [
+        dict(CustomerId="A", TransactionStartTime="2025-03-08 02:30:00", Amount=1.0),
+        dict(CustomerId="B", TransactionStartTime="2025-03-01 12:00:00", Amount=2.0),
+    ]
+    tx = C.with_event_time(tx_rows(spark, rows))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = C.rfm_metrics(tx).orderBy("CustomerId").collect()
+            cut = C.rfm_as_of(tx, dt.datetime(2025, 3, 9, 2, 30)).orderBy("CustomerId").collect()
+            results.append(([tuple(r) for r in got], [tuple(r) for r in cut]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
+    assert [r[1] for r in results[0][0]] == [1, 7]

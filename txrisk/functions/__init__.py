@@ -8,6 +8,7 @@ from txrisk.functions.columns import (
     is_missing,
     seconds_between,
     whole_days_between,
+    ntz_literal,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "is_missing",
     "seconds_between",
     "whole_days_between",
+    "ntz_literal",
 ]

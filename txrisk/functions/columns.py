@@ -81,3 +81,15 @@ def seconds_between(start, end) -> Column:
 def whole_days_between(start, end) -> Column:
     """Complete 24-hour periods from ``start`` to ``end`` (elapsed time)."""
     return F.floor(seconds_between(start, end) / F.lit(86400)).cast("bigint")
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime`` (or null).
+
+    Written through text, so the session time zone never shifts it (a
+    ``datetime`` literal is read in the session zone, which moves wall-clock
+    times that fall into a daylight-saving gap there).
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

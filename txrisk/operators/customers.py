@@ -14,7 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions import event_time, nan_to_null, whole_days_between
+
+from txrisk.functions import event_time, nan_to_null, ntz_literal, whole_days_between
 from txrisk.operators.skew import heavy_keys, salted_join
 from txrisk.sources.tables import TRANSACTION_COLUMNS
 
@@ -97,7 +98,7 @@ def rfm_from_summary(summary: DataFrame, snapshot) -> DataFrame:
     Recency counts complete 24-hour periods from the customer's last event
     time to ``snapshot``; it is null when the customer has no parsed time.
     """
-    snap = F.lit(snapshot).cast("timestamp_ntz")
+    snap = ntz_literal(snapshot)
     return summary.select(
         "CustomerId",
         whole_days_between(F.col("last_time"), snap).alias("Recency"),
@@ -116,7 +117,7 @@ def rfm_metrics(tx: DataFrame) -> DataFrame:
 
 def rfm_as_of(tx: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     """Point-in-time RFM from rows known (ingested and happened) before ``cutoff``."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     known = tx.where(
         (F.col("ingested_at") < cut)
         & F.col("event_time").isNotNull()

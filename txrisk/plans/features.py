@@ -8,6 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
+from txrisk.functions import ntz_literal
 from txrisk.operators import encoding as E
 from txrisk.session import case_sensitive, scratch_path
 from txrisk.sources import read_customer_labels, read_transactions, write_csv
@@ -113,7 +115,7 @@ def encode_with_fitted_stats(
     time give zeros in all of their feature's indicators.
     """
     tx = read_transactions(spark, data_dir)
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     fit_rows = E.feature_frame(tx.where(F.col("ingested_at") < cut))
     stats = E.fit_encoder(fit_rows)
     apply_rows = E.feature_frame(tx.where(~(F.col("ingested_at") < cut)))

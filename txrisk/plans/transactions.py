@@ -8,7 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions import event_time, nan_to_null, time_status
+
+from txrisk.functions import event_time, nan_to_null, ntz_literal, time_status
 from txrisk.plans.oracle_sql_parts import EVENT_TIME_SQL, PARSED_TX_SQL
 from txrisk.operators import customers as C
 from txrisk.sources import read_customer_labels, read_transactions
@@ -84,7 +85,7 @@ def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_customer_labels(spark, data_dir)
     profile = known.select(
         "CustomerId",
-        C.whole_days_between(F.col("last_time"), F.lit(snapshot).cast("timestamp_ntz")).alias("Recency"),
+        C.whole_days_between(F.col("last_time"), ntz_literal(snapshot)).alias("Recency"),
         F.col("transaction_count").alias("Frequency"),
         F.col("total_amount").alias("Monetary"),
         "avg_amount",
