@@ -110,3 +110,17 @@ def test_scores_and_alerts_ignore_copies_across_restarts(spark, small_dir):
     assert sorted((r["TransactionId"], r["Amount"]) for r in alerts.collect()) == [("F1", 10.0), ("F1", 12.0)]
     day = volume.collect()
     assert len(day) == 1 and day[0]["rows"] == 3 and day[0]["total_amount"] == 27.0 and day[0]["fraud"] == 2
+
+
+def test_batch_upsert_in_pieces_any_order_and_rerun(spark, medium_dir):
+    from txrisk.sources import read_transactions
+
+    tx = read_transactions(spark, medium_dir)
+    cut = dt.datetime(2026, 1, 1)
+    late, early = tx.where(F.col("ingested_at") >= F.lit(cut)), tx.where(F.col("ingested_at") < F.lit(cut))
+    path = os.path.join(tempfile.mkdtemp(prefix="current-"), "t")
+    I.merge_deliveries(spark, late, path)
+    I.merge_deliveries(spark, early, path)
+    I.merge_deliveries(spark, tx, path)
+    got = I.upsert_current_transactions(spark, medium_dir, table_path=path)
+    assert_same(got, duck(medium_dir), I.UPSERT_CURRENT_TRANSACTIONS_SQL)

@@ -88,6 +88,19 @@ def upsert_buckets(
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{path}/batch={batch_id}")
 
 
+def next_batch_id(spark: SparkSession, path: str) -> int:
+    """One more than the newest batch folder at ``path`` (0 for a new table)."""
+    jvm, root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return 0
+    ids = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.isDirectory() and st.getPath().getName().startswith("batch=")
+    ]
+    return max(ids) + 1 if ids else 0
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The current table: each bucket's newest committed version (or None)."""
     versions = bucket_versions(spark, path)
