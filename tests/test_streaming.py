@@ -124,3 +124,29 @@ def test_batch_upsert_in_pieces_any_order_and_rerun(spark, medium_dir):
     I.merge_deliveries(spark, tx, path)
     got = I.upsert_current_transactions(spark, medium_dir, table_path=path)
     assert_same(got, duck(medium_dir), I.UPSERT_CURRENT_TRANSACTIONS_SQL)
+
+
+def test_hourly_windows_drop_rows_behind_the_watermark(spark):
+    # Deliveries made up for the test, in three arrival files.  The last file
+    # brings a row for the 10:00 window after the watermark (latest event
+    # minus one hour) has passed that window's end: it is dropped, and the
+    # finalised window keeps its count.
+    import time
+
+    landing = tempfile.mkdtemp(prefix="hourly-")
+    out = tempfile.mkdtemp(prefix="hourly-out-")
+    files = [
+        [
+            _row("H1", 1, 1.0, text="2025-11-01 10:05:00"),
+            _row("H3", 3, 4.0, text="2025-11-01 12:30:00"),
+            _row("H3", 3, 4.0, text="2025-11-01 12:30:00"),
+        ],
+        [_row("H5", 5, 16.0, text="2025-11-01 11:40:00")],
+        [_row("H4", 4, 8.0, text="2025-11-01 10:55:00")],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, TRANSACTION_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"p{i}"))
+        time.sleep(1.1)  # distinct modification times fix the arrival order
+    got = S.stream_hourly_windows_with_watermark(spark, "", output_path=out, source_path=os.path.join(landing, "*"))
+    windows = {r["window_start"].hour: (r["rows"], r["total_amount"], r["finalised"]) for r in got.collect()}
+    assert windows == {10: (1, 1.0, True), 11: (1, 16.0, False), 12: (1, 4.0, False)}

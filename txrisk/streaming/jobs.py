@@ -210,11 +210,14 @@ def stream_hourly_windows_with_watermark(
 ) -> DataFrame:
     """Hourly event-time counts and amounts with a one-hour watermark.
 
-    Rows whose event time is older than the watermark (latest event time
-    seen minus ``delay``) when they arrive are dropped, and a window's state
-    is released once the watermark passes its end.  Copies of a delivery
-    count once.  Each window's row carries ``finalised``: whether the
-    watermark had passed its end when the stream stopped.
+    The watermark is the latest event time seen minus ``delay``.  Once it
+    passes a window's end the window is final: its state is released and
+    rows for it that arrive later are dropped.  (Spark applies a new
+    watermark to late rows one micro-batch after computing it, so a row can
+    still count in the batch where the watermark first moves past it.)
+    Copies of a delivery count once.  Each window's row carries
+    ``finalised``: whether the watermark had passed its end when the stream
+    stopped.
     """
     base = output_path or scratch_path(spark, "stream-hourly-windows")
     work_dir(spark)
@@ -224,7 +227,7 @@ def stream_hourly_windows_with_watermark(
         .where(F.col("event_time").isNotNull())
         .withColumn("__event", instant("event_time"))
         .withWatermark("__event", delay)
-        .dropDuplicatesWithinWatermark(["TransactionId", "ingested_at"])
+        .dropDuplicates(["TransactionId", "ingested_at", "__event"])
     )
     hourly = rows.groupBy(F.window("__event", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("rows"),
