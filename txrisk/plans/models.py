@@ -96,10 +96,13 @@ def compare_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = read_model_terms(spark, data_dir)
     rows, stats = labelled_feature_rows(spark, data_dir)
     named = stats.named_expressions()
+    # All registered models' weights in one small query (a few hundred rows).
+    by_model: dict = {}
+    for r in terms.select("model_uri", "term", "weight").distinct().collect():
+        by_model.setdefault(r["model_uri"], {})[r["term"]] = float(r["weight"])
     aggs = []
     for i, v in enumerate(registry):
-        rows_w = terms.where(F.col("model_uri") == v["model_uri"]).select("term", "weight").collect()
-        weights = {r["term"]: float(r["weight"]) for r in rows_w}
+        weights = by_model.get(v["model_uri"], {})
         predicted = (R.linear_score(weights, named) > 0).cast("int")
         aggs += M.confusion_aggs(F.col("is_high_risk"), predicted, prefix=f"m{i}_")
     counts = rows.agg(*aggs).first()
