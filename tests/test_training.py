@@ -86,3 +86,10 @@ def test_training_table_csv_reads_back_and_saved_model_scores(spark, small_dir):
     rows = scored.collect()
     assert len(rows) == spark.read.parquet(os.path.join(small_dir, "transactions.parquet")).count()
     assert all(0.0 <= r["risk_probability"] <= 1.0 and r["predicted_class"] in (0, 1) for r in rows)
+
+
+def test_forest_memory_guard(spark):
+    heap = T.driver_heap_bytes(spark)
+    assert T.forest_parallelism(spark, 10, 10, 3) == 3
+    with pytest.raises(MemoryError):
+        T.forest_parallelism(spark, heap // 100, 200, 3)
