@@ -187,3 +187,13 @@ def test_rfm_does_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1]
     assert [r[1] for r in results[0][0]] == [1, 7]
+
+
+def test_single_customer_with_stored_centres_is_high_risk(spark):
+    tx = C.with_event_time(tx_rows(spark, [dict(CustomerId="C1", TransactionStartTime="2025-01-01", Amount=5.0)]))
+    centres = [(0, -1.0, 0.5, 0.5), (1, 2.0, -0.5, -0.5), (2, 0.0, 0.0, 0.0)]
+    assigned = S.assign(S.standardize(S.rfm_table(tx)), centres)
+    labels = [tuple(r) for r in S.label(assigned, S.risky_cluster_of(assigned)).collect()]
+    assert labels == [("C1", 1)]
+    # A constant column scales to 0, so the customer sits at the origin: centre 2.
+    assert assigned.first()["cluster"] == 2
