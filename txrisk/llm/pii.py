@@ -74,7 +74,7 @@ def iban_valid(value: Column) -> Column:
     turned = F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4))
     letter = lambda c: F.ascii(c) - F.when(c < "A", ord("0")).otherwise(ord("A") - 10)
     rest = F.aggregate(
-        F.split(turned, "(?!^)"),
+        F.split(turned, ""),
         F.lit(0),
         lambda rest, c: (rest * F.when(c < "A", 10).otherwise(100) + letter(c)) % 97,
     )
