@@ -199,6 +199,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str) -> None:
             f"part int, place long, doc_ids array<{id_type}>, lengths array<long>, tokens binary",
         ),
         "token-blocks",
+        compression="zstd",
     )
     frequencies = blocks.select("tokens", "lengths").mapInArrow(_count, "token long, count long")
     frequencies.groupBy("token").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/frequencies")
