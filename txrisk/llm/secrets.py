@@ -104,13 +104,18 @@ class Tagger:
 
     @classmethod
     def untrained(cls) -> Tagger:
-        return cls(np.zeros((FEATURES, 3)), np.zeros((3, 3)))
+        return cls(np.zeros((FEATURES + 1, 3)), np.zeros((3, 3)))
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         return sum(self.weights[features[..., k]] for k in range(features.shape[-1]))
 
     def train(self, features: np.ndarray, tags: np.ndarray, epochs: int = 12, rate: float = 0.3, seed: int = 3) -> None:
-        """AdaGrad on the likelihood of whole sequences (all of one length)."""
+        """AdaGrad on the likelihood of whole sequences (all of one length).
+
+        Each time, half of the features are left out at random, so that every
+        feature learns to do without the others: secrets in a new form share
+        only some of them.  The first feature, the same for all words, stays.
+        """
         rng = np.random.default_rng(seed)
         seen_w, seen_m = np.full_like(self.weights, 1e-2), np.full_like(self.moves, 1e-2)
         length = tags.shape[1]
@@ -118,6 +123,9 @@ class Tagger:
             order = rng.permutation(len(tags))
             for lo in range(0, len(order), 64):
                 x, y = features[order[lo : lo + 64]], tags[order[lo : lo + 64]]
+                left_out = rng.random(x.shape) < 0.5
+                left_out[..., 0] = False
+                x = np.where(left_out, FEATURES, x)  # the last row of weights stays zero
                 score = self.scores(x)
                 ahead, behind = np.zeros_like(score), np.zeros_like(score)
                 ahead[:, 0] = score[:, 0]
@@ -134,6 +142,7 @@ class Tagger:
                 gradient = np.zeros_like(self.weights)
                 for k in range(x.shape[-1]):
                     np.add.at(gradient, x[..., k], error)
+                gradient[FEATURES] = 0
                 for value, slope, seen in ((self.weights, gradient / len(y), seen_w), (self.moves, error_moves / len(y), seen_m)):
                     seen += slope * slope
                     value -= rate * slope / np.sqrt(seen)
@@ -198,7 +207,11 @@ def _byte_spans(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[
 
 
 def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Features and tags of ``SAMPLE_WORDS`` words: one stretch per text, around its first secret if any."""
+    """Features and tags of ``SAMPLE_WORDS`` words: one stretch per text.
+
+    It lies around the first secret.  Without one it lies around the longest
+    word, which is most easily mistaken for a secret, or anywhere.
+    """
     for batch in batches:
         texts = [t or "" for t in batch.column("text").to_pylist()]
         for lo, hi, begins, data, words in _portions(batch.column("text")):
@@ -217,7 +230,9 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                         tags[inside] = INSIDE
                         tags[inside[0]] = BEGIN
                 found = np.flatnonzero(tags)
-                middle = found[0] if len(found) else int(words.hashes[a] % np.uint64(b - a))
+                place = int(words.hashes[a] % np.uint64(2 * (b - a)))
+                longest = int((words.stops[a:b] - words.starts[a:b]).argmax())
+                middle = found[0] if len(found) else place if place < b - a else longest
                 at = min(max(0, middle - SAMPLE_WORDS // 2), b - a - SAMPLE_WORDS)
                 rows.append((features[a + at : a + at + SAMPLE_WORDS].tobytes(), tags[at : at + SAMPLE_WORDS].tobytes()))
             if rows:
