@@ -260,7 +260,10 @@ def train_tagger(docs: DataFrame, sample: int = SAMPLE_DOCS, negatives: int = 20
 
 
 def _tagged_spans(text: str, begin: int, words: Words, tags: np.ndarray, at: int) -> Iterator[tuple[int, int, int]]:
-    """Spans in code points of the runs of tagged words; quotes and points around them stay out."""
+    """Spans in code points of the runs of tagged words; quotes and points around them stay out.
+
+    Long words without a digit are left alone: they are rare words, not keys.
+    """
     raw = text.encode()
     found = np.flatnonzero(tags)
     for group in np.split(found, np.flatnonzero((np.diff(found) > 1) | (tags[found[1:]] == BEGIN)) + 1):
@@ -268,7 +271,7 @@ def _tagged_spans(text: str, begin: int, words: Words, tags: np.ndarray, at: int
         first = len(raw[:start].decode())
         value = raw[start:end].decode()
         inner = value.strip("\"'`.,;:()[]{}<>")
-        if inner:
+        if re.search("[0-9]", inner):
             first += value.index(inner)
             yield first, KINDS.index("tagged"), first + len(inner)
 
