@@ -172,9 +172,7 @@ def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts, all spans, and a digest of the common kinds."""
     found = find_personal_data(read_documents(spark, data_dir).select("doc_id", "text"))
     spans = F.col("personal_data")
-    counts = [
-        F.size(F.filter(spans, lambda s, r=rank: s["rank"] == r)).cast("long").alias(f"n_{name}")
-        for rank, name in enumerate(BASE_KINDS)
-    ]
+    count = lambda rank: F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long")
+    counts = [count(rank).alias(f"n_{name}") for rank, name in enumerate(BASE_KINDS)]
     base = F.filter(spans, lambda s: s["rank"] < len(BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))

@@ -326,8 +326,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     found = find_secrets(docs, train_tagger(docs))
     spans = F.col("secrets")
-    counts = [
-        F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS[:-1]
-    ]
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS[:-1]]
     base = F.filter(spans, lambda s: s["kind"] != KINDS[-1])
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))
