@@ -29,6 +29,40 @@ def test_stream_matches_reference_sql(spark, request, which, job, sql):
     assert_same(job(spark, data_dir, output_path=out), duck(data_dir), sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_several_files_in_any_order_give_the_same(spark, small_dir, job, sql):
+    # The same rows in four files that overlap in time and repeat each other.
+    table = "scoring_requests" if job is S.score_requests_stream else "transactions"
+    rows = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
+    key = F.xxhash64(*rows.columns)
+    landing = tempfile.mkdtemp(prefix="files-")
+    for i in (3, 1, 0, 2):
+        part = rows.where((F.pmod(key, F.lit(4)) == i) | (F.pmod(key, F.lit(40)) == 7))
+        part.coalesce(1).write.parquet(os.path.join(landing, f"p{i}"))
+    out = tempfile.mkdtemp(prefix="stream-")
+    got = job(spark, small_dir, output_path=out, source_path=os.path.join(landing, "*"))
+    assert_same(got, duck(small_dir), sql)
+
+
+def test_compacted_table_reads_the_same(spark):
+    from txrisk.streaming.sinks import append_updates, compact, next_batch_id, read_current
+
+    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "t")
+    versions = [[("a", 1, "x"), ("b", 2, "x")], [("a", 0, "old")], [("b", 3, "new"), ("c", 1, "x")]]
+
+    def read():
+        return sorted(map(tuple, read_current(spark, path, ["k"], "v").collect()))
+
+    assert read_current(spark, path, ["k"], "v") is None and compact(spark, path, ["k"], "v") is None
+    for i, rows in enumerate(versions):
+        append_updates(spark.createDataFrame(rows, "k string, v int, t string"), path, ["k"], "v", next_batch_id(spark, path))
+        before = read()
+        if i < 2:
+            assert compact(spark, path, ["k"], "v") == i and compact(spark, path, ["k"], "v") is None
+        assert read() == before
+    assert read() == [("a", 1, "x"), ("b", 3, "new"), ("c", 1, "x")]
+
+
 def _row(tid, ing, amount, text="2025-11-01T10:00:00Z", customer="C1", fraud=0):
     base = dt.datetime(2025, 11, 1, 10, 0, 0)
     return (
@@ -73,7 +107,7 @@ def test_restart_gives_the_batch_answer(spark):
         assert sorted(got.collect(), key=key) == sorted(expected.select(*got.columns).collect(), key=key)
     from txrisk.streaming.sinks import read_current
 
-    quarantine = read_current(spark, os.path.join(out, "quarantine"))
+    quarantine = read_current(spark, os.path.join(out, "quarantine"), ["TransactionId", "ingested_at"], "ingested_at")
     assert quarantine.count() == 2
     assert {r["reason"] for r in quarantine.collect()} == {"bad_time", "missing_time"}
 

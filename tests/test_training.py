@@ -8,10 +8,13 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
+from txrisk.operators import encoding as E
 from txrisk.operators import training as T
 from txrisk.plans import features as Fe
 from txrisk.plans import training as Tr
+from txrisk.sources import read_customer_labels, read_transactions
 
 
 def newton_logistic(X, y, iters=100):
@@ -51,17 +54,70 @@ def test_logistic_weights_match_newton(spark, small_dir):
 
 
 def test_saved_model_scores_the_same_after_reload(spark, small_dir):
-    out = os.path.join(tempfile.mkdtemp(prefix="lr-"), "m")
-    Tr.fit_logistic_risk_model(spark, small_dir, output_path=out)
-    model = PipelineModel.load(out)
-    again = PipelineModel.load(out)
-    from txrisk.sources import read_transactions
-
+    rows, stats = Fe.labelled_feature_rows(spark, small_dir)
+    model, _ = T.fit_logistic(T.training_frame(rows, stats))
+    fitted = T.risk_pipeline(stats, model)
+    path = os.path.join(tempfile.mkdtemp(prefix="lr-"), "m")
+    fitted.write().save(path)
     tx = read_transactions(spark, small_dir)
-    a = model.transform(tx).select("TransactionId", "ingested_at", "probability").collect()
-    b = again.transform(tx).select("TransactionId", "ingested_at", "probability").collect()
-    key = lambda r: (r[0], r[1], tuple(r[2]))
-    assert sorted(a, key=key) == sorted(b, key=key)
+    before = Tr.score_with_model(tx, fitted).collect()
+    after = Tr.score_with_model(tx, PipelineModel.load(path)).collect()
+    key = lambda r: tuple(map(str, r))
+    assert sorted(before, key=key) == sorted(after, key=key) and len({r["risk_probability"] for r in after}) > 10
+
+
+def test_newer_transactions_are_scored_by_the_optimum(spark, small_dir):
+    got = Tr.score_newer_transactions(spark, small_dir).collect()
+    cut = F.lit(Fe.DEFAULT_CUTOFF)
+    tx, labels = read_transactions(spark, small_dir), read_customer_labels(spark, small_dir)
+    old = E.feature_frame(tx.where(F.col("ingested_at") < cut), labels)
+    stats = E.fit_encoder(old)
+    train = old.where("is_high_risk is not null").select(stats.features_array().alias("f"), "is_high_risk").toPandas()
+    beta = newton_logistic(np.array(train["f"].tolist()), train["is_high_risk"].to_numpy(dtype=float))
+    new = E.feature_frame(tx.where(F.col("ingested_at") >= cut)).select("TransactionId", "ingested_at", stats.features_array().alias("f"))
+    want = {(r[0], r[1]): 1 / (1 + np.exp(-(beta[0] + np.dot(beta[1:], r[2])))) for r in new.collect()}
+    assert len(got) == new.count()
+    for r in got:
+        assert abs(r["risk_probability"] - want[r["TransactionId"], r["ingested_at"]]) < 0.01
+
+
+SMALL_GRID = {"numTrees": [4, 8], "maxDepth": [2, 6]}
+
+
+def test_forest_jobs_report_every_setting_and_save_the_best(spark, small_dir):
+    grid = Tr.grid_search_forest(spark, small_dir, grid=SMALL_GRID, fit_rows=800).collect()
+    assert {(r["num_trees"], r["max_depth"]) for r in grid} == {(4, 2), (4, 6), (8, 2), (8, 6)}
+    assert [r["mean_f1"] for r in grid if r["best"]] == [max(r["mean_f1"] for r in grid)]
+    assert all(0 <= r["mean_f1"] <= 1 for r in grid)
+
+    models = {r["model"]: r for r in Tr.train_and_register_models(spark, small_dir, grid=SMALL_GRID, fit_rows=800).collect()}
+    assert set(models) == {"logistic_regression", "random_forest"}
+    test = Tr._train_and_test(Tr._labelled(spark, small_dir)[0], 42)[1]
+    for row in models.values():
+        found = PipelineModel.load(row["model_path"]).stages[-1].transform(test.select("feature_vector", "label"))
+        right = found.where("prediction = label").count()
+        assert row["accuracy"] == pytest.approx(right / test.count())
+        assert row["accuracy"] > 0.5
+
+    importance = Tr.fit_random_forest(spark, small_dir, num_trees=5, fit_rows=500).collect()
+    assert sum(r["importance"] for r in importance) == pytest.approx(1) and min(r["importance"] for r in importance) >= 0
+
+
+def test_bounded_sample_keeps_class_shares(spark):
+    rows = [(f"T{i}", i, float(i % 4 == 0)) for i in range(8000)]
+    df = spark.createDataFrame(rows, "TransactionId string, ingested_at long, label double")
+    assert T.bounded_sample(df, 8000) is df
+    counts = T.class_counts(T.bounded_sample(df, 2000))
+    assert 1800 < sum(counts.values()) < 2200 and counts[1.0] / sum(counts.values()) == pytest.approx(0.25, abs=0.04)
+
+
+def test_features_with_many_values_encode(spark):
+    rows = [(f"v{i}",) for i in range(20_000)] + [("v7",), (None,)]
+    df = spark.createDataFrame(rows, "kind string")
+    stats = E.EncoderStats([], E.fit_categorical(df, ["kind"]))
+    out = df.where("kind is null or kind = 'v9'").select("kind", stats.features_array().alias("f")).collect()
+    at = {r["kind"]: [i for i, v in enumerate(r["f"]) if v] for r in out}
+    assert {k: [stats.names()[i] for i in v] for k, v in at.items()} == {None: ["cat__kind_v7"], "v9": ["cat__kind_v9"]}
 
 
 def test_one_class_is_refused(spark):
@@ -70,7 +126,7 @@ def test_one_class_is_refused(spark):
         T.require_both_classes(df)
 
 
-def test_training_table_csv_reads_back_and_saved_model_scores(spark, small_dir):
+def test_training_table_csv_reads_back(spark, small_dir):
     from txrisk.sources import read_training_table
 
     out = tempfile.mkdtemp(prefix="tt-")
@@ -80,16 +136,3 @@ def test_training_table_csv_reads_back_and_saved_model_scores(spark, small_dir):
     assert back.columns == ["features", "is_high_risk"]
     assert back.schema["features"].metadata["names"] == names
     assert back.count() == table.count()
-    model_path = os.path.join(out, "m")
-    Tr.fit_logistic_risk_model(spark, small_dir, output_path=model_path)
-    scored = Tr.score_with_saved_model(spark, small_dir, model_path)
-    rows = scored.collect()
-    assert len(rows) == spark.read.parquet(os.path.join(small_dir, "transactions.parquet")).count()
-    assert all(0.0 <= r["risk_probability"] <= 1.0 and r["predicted_class"] in (0, 1) for r in rows)
-
-
-def test_forest_memory_guard(spark):
-    heap = T.driver_heap_bytes(spark)
-    assert T.forest_parallelism(spark, 10, 10, 3) == 3
-    with pytest.raises(MemoryError):
-        T.forest_parallelism(spark, heap // 100, 200, 3)

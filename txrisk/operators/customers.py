@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 from txrisk.functions import event_time, nan_to_null, ntz_literal, whole_days_between
 from txrisk.operators.skew import heavy_keys, salted_join
+from txrisk.session import stored
 from txrisk.sources.tables import TRANSACTION_COLUMNS
 
 ROW_KEY = ["TransactionId", "ingested_at"]
@@ -109,7 +108,7 @@ def rfm_from_summary(summary: DataFrame, snapshot) -> DataFrame:
 
 def rfm_metrics(tx: DataFrame) -> DataFrame:
     """Per non-null customer Recency, Frequency, Monetary at max time + 24h."""
-    summary = customer_summary(tx, keep_null_customer=True).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = stored(customer_summary(tx, keep_null_customer=True), "customer-summary")
     latest = summary.agg(F.max("last_time")).first()[0]
     snapshot = None if latest is None else latest + _dt.timedelta(days=1)
     return rfm_from_summary(summary.where(F.col("CustomerId").isNotNull()), snapshot)
@@ -133,7 +132,7 @@ def enrich(tx: DataFrame) -> DataFrame:
     """
     base = clean_amounts(tx.select(*TRANSACTION_COLUMNS))
     parsed = base.withColumn("event_time", event_time("TransactionStartTime"))
-    aggs = customer_aggregates(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    aggs = stored(customer_aggregates(parsed), "customer-aggregates")
     hot = heavy_keys(aggs, "CustomerId", "transaction_count")
     enriched = parsed.select(*TRANSACTION_COLUMNS, *time_parts("event_time"))
     joined = salted_join(enriched, aggs, "CustomerId", how="left", hot=hot)

@@ -25,6 +25,7 @@ from txrisk.functions import event_time, nan_to_null
 from txrisk.operators import customers as C
 from txrisk.operators.quantiles import column_stats
 from txrisk.operators.skew import heavy_keys, salted_join
+from txrisk.session import stored
 
 # Numeric and categorical features of the risk model, in model order.
 NUMERIC_FEATURES = [
@@ -41,8 +42,6 @@ NUMERIC_FEATURES = [
 ]
 CATEGORICAL_FEATURES = ["CurrencyCode", "ProviderId", "ProductCategory", "ChannelId", "PricingStrategy"]
 
-MAX_VOCABULARY = 10_000
-
 
 def feature_frame(tx: DataFrame, labels: DataFrame | None = None, how: str = "left") -> DataFrame:
     """Transactions with time parts and whole-table customer aggregates.
@@ -53,7 +52,7 @@ def feature_frame(tx: DataFrame, labels: DataFrame | None = None, how: str = "le
     columns pass through.
     """
     base = C.clean_amounts(tx).withColumn("event_time", event_time("TransactionStartTime"))
-    aggs = C.customer_aggregates(base).persist(StorageLevel.MEMORY_AND_DISK)
+    aggs = stored(C.customer_aggregates(base), "customer-aggregates")
     hot = heavy_keys(aggs, "CustomerId", "transaction_count")
     per_customer = aggs
     if labels is not None:
@@ -84,6 +83,11 @@ class CategoricalStat:
         return str(int(v)) if self.integral else str(v)
 
 
+def _one_hot(value: Column, values: list) -> Column:
+    """1.0 in the place of the row's value, 0.0 in all others."""
+    return F.transform(F.lit(values), lambda v: F.when(v == value, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+
 @dataclass
 class EncoderStats:
     """Everything the encoder learned; JSON-serialisable."""
@@ -118,10 +122,13 @@ class EncoderStats:
         return dict(zip(self.names(), self.expressions()))
 
     def features_array(self) -> Column:
-        exprs = self.expressions()
-        if not exprs:
-            return F.array().cast("array<double>")
-        return F.array(*exprs)
+        """All encoded features of a row, in name order."""
+        numeric = self.expressions()[: len(self.kept_numeric)]
+        blocks = [F.array(*numeric).cast("array<double>")]
+        for s in self.categorical:
+            if s.values:
+                blocks.append(_one_hot(F.coalesce(F.col(s.feature), F.lit(s.mode)), s.values))
+        return F.concat(*blocks)
 
     def to_json(self) -> str:
         return json.dumps(
@@ -162,14 +169,12 @@ def fit_numeric(frame: DataFrame, features: Sequence[str]) -> list[NumericStat]:
     return out
 
 
-def fit_categorical(
-    frame: DataFrame, features: Sequence[str], max_vocabulary: int = MAX_VOCABULARY
-) -> list[CategoricalStat]:
+def fit_categorical(frame: DataFrame, features: Sequence[str]) -> list[CategoricalStat]:
     """Mode (ties: smallest in the column's type) and sorted vocabulary.
 
     Values are counted per (feature, value) with partial aggregation; the
-    vocabularies come back to the driver, capped at ``max_vocabulary`` values
-    per feature with a clear error.
+    vocabularies come back to the driver, as the names of the encoded
+    features must.
     """
     integral = {c: isinstance(frame.schema[c].dataType, IntegralType) for c in features}
     pairs = F.array(
@@ -188,20 +193,7 @@ def fit_categorical(
         .groupBy("feature", "s", "n", "missing")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    # One guarded collect: more rows than the caps allow means some feature's
-    # vocabulary is too large.
-    cap = max_vocabulary * len(features) + len(features)
-    rows = counts.limit(cap + 1).collect()
-    per_feature: dict = {}
-    for r in rows:
-        if not r["missing"]:
-            per_feature[r["feature"]] = per_feature.get(r["feature"], 0) + 1
-    too_big = [f for f, k in per_feature.items() if k > max_vocabulary]
-    if too_big or len(rows) > cap:
-        raise ValueError(
-            f"categorical features {too_big or features} have more than {max_vocabulary} values; "
-            "raise max_vocabulary or drop the feature"
-        )
+    rows = counts.collect()
     out = []
     for c in features:
         mine = [r for r in rows if r["feature"] == c]

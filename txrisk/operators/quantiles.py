@@ -136,7 +136,8 @@ def column_stats(
 
     for _ in range(MAX_ROUNDS):
         settle()
-        wide = [(i, k) for (i, k), v in targets.items() if v[3] > limit]
+        # However many rows it holds, a bracket of a single value needs no narrowing.
+        wide = [(i, k) for (i, k), v in targets.items() if v[3] > limit and (v[0] is None or v[0] != v[1])]
         if not wide:
             break
         aggs = []

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators import customers as C
+from txrisk.session import stored
 
 RFM = ["Recency", "Frequency", "Monetary"]
 Z = [f"{c}_z" for c in RFM]
@@ -34,7 +35,7 @@ def rfm_table(tx: DataFrame, cutoff: _dt.datetime | None = None) -> DataFrame:
     snapshot is ``cutoff``.  ``tx`` must carry ``event_time``.
     """
     if cutoff is None:
-        summary = C.customer_summary(tx, keep_null_customer=True).persist(StorageLevel.MEMORY_AND_DISK)
+        summary = stored(C.customer_summary(tx, keep_null_customer=True), "customer-summary")
         latest = summary.agg(F.max("last_time")).first()[0]
         snapshot = None if latest is None else latest + _dt.timedelta(days=1)
         known = summary.where(F.col("CustomerId").isNotNull())

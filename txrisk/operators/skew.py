@@ -6,7 +6,8 @@ few heavy keys are found from exact per-key counts (their number is bounded
 by ``1 / fraction``, so they can be brought to the driver as literals), the
 big side's rows of those keys are spread over ``salts`` buckets by a hash of
 the row's content, and the small side's rows of those keys are replicated
-once per bucket.  The bucket is a pure function of the row, so a map task
+once per bucket.  Rows without a key, which match nothing, are spread the
+same way.  The bucket is a pure function of the row, so a map task
 recomputed after an executor loss sends every row to the same bucket as
 before and no row is joined twice or lost.  (Identical copies of one row
 share a bucket; de-duplicate deliveries first when copies dominate a key.)
@@ -21,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_FRACTION = 0.002
-DEFAULT_SALTS = 32
 _SALT = "__salt"
 
 
@@ -56,24 +56,24 @@ def salted_join(
     key: str,
     how: str = "left",
     hot: Sequence | None = None,
-    salts: int = DEFAULT_SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on ``key`` with hot keys salted.
+    """Equi-join ``big`` to ``small`` on ``key`` with hot and null keys salted.
 
     ``small`` must hold at most one row per key (a dimension such as per-
     customer aggregates or labels).  ``hot`` lists the heavy keys; when it is
-    ``None`` they are found from exact counts of ``big``.
+    ``None`` they are found from exact counts of ``big``.  ``salts`` defaults
+    to the session's number of shuffle partitions, so hot keys spread as far
+    as all other rows do.
     """
     if hot is None:
         hot = heavy_keys(key_counts(big, key), key, "__rows")
-    hot = list(hot)
-    if not hot:
-        return big.join(small, on=key, how=how)
-    is_hot: Column = F.col(key).isin(hot)
+    salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot: Column = F.col(key).isin(list(hot)) if hot else F.lit(False)
     spread_by = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = big.withColumn(
         _SALT,
-        F.when(is_hot, F.pmod(spread_by, F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+        F.when(F.col(key).isNull() | is_hot, F.pmod(spread_by, F.lit(salts))).otherwise(F.lit(0)).cast("int"),
     )
     small_salted = small.withColumn(
         _SALT,

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from txrisk.functions import ntz_literal
 from txrisk.operators import encoding as E
-from txrisk.session import case_sensitive, scratch_path
+from txrisk.session import case_sensitive, scratch_path, stored
 from txrisk.sources import read_customer_labels, read_transactions, write_csv
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 1, 1)
@@ -32,8 +30,7 @@ def fit_median_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_mode_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent value (ties: smallest), its count and null count per categorical."""
-    frame = E.feature_frame(read_transactions(spark, data_dir))
-    cats = E.fit_categorical(frame, E.CATEGORICAL_FEATURES)
+    cats = E.fit_categorical(read_transactions(spark, data_dir), E.CATEGORICAL_FEATURES)
     rows = [
         (s.feature, None if s.mode is None else s.text(s.mode), s.frequency, s.null_count) for s in cats
     ]
@@ -42,16 +39,15 @@ def fit_mode_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and scale (population std, 1 if 0) of each median-filled numeric."""
-    frame = E.feature_frame(read_transactions(spark, data_dir))
-    nums = E.fit_numeric(frame, E.NUMERIC_FEATURES)
+    frame = E.feature_frame(read_transactions(spark, data_dir)).select(*E.NUMERIC_FEATURES)
+    nums = E.fit_numeric(stored(frame, "numeric-features"), E.NUMERIC_FEATURES)
     rows = [(s.feature, s.mean, s.scale) for s in nums if s.median is not None]
     return spark.createDataFrame(rows, "feature string, mean double, scale double")
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot vocabulary per categorical with positions and feature names."""
-    frame = E.feature_frame(read_transactions(spark, data_dir))
-    cats = E.fit_categorical(frame, E.CATEGORICAL_FEATURES)
+    cats = E.fit_categorical(read_transactions(spark, data_dir), E.CATEGORICAL_FEATURES)
     rows = [
         (s.feature, s.text(v), i, f"cat__{s.feature}_{s.text(v)}")
         for s in cats
@@ -94,9 +90,10 @@ def training_table_from_stored_labels(
     """
     rows, stats = labelled_feature_rows(spark, data_dir)
     names = stats.names()
-    table = rows.select(
-        "TransactionId", "CustomerId", stats.features_array().alias("features"), "is_high_risk"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    table = stored(
+        rows.select("TransactionId", "CustomerId", stats.features_array().alias("features"), "is_high_risk"),
+        "labelled-features",
+    )
     path = output_path or scratch_path(spark, "training-table")
     with case_sensitive(spark):
         wide = table.select(

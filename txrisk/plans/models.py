@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.operators import metrics as M
 from txrisk.operators import registry as R
 from txrisk.plans.features import fitted_encoder, labelled_feature_rows
+from txrisk.session import scratch_path
 from txrisk.sources import read_model_terms, read_model_versions
 
 
@@ -65,6 +66,62 @@ def transaction_score_daily(spark: SparkSession, data_dir: str, model_uri: str |
     )
 
 
+def customer_risk_scores(
+    spark: SparkSession, data_dir: str, model_uri: str | None = None, output_path: str | None = None
+) -> DataFrame:
+    """One current risk score per customer, from the latest version of each transaction.
+
+    The mean of the customer's transaction probabilities, with the newest one
+    beside it.  The table is written to ``output_path``.
+    """
+    scores = score_transactions_with_model(spark, data_dir, model_uri)
+    latest = scores.groupBy("TransactionId").agg(
+        F.max_by(F.struct("CustomerId", "ingested_at", "risk_probability", "model_uri"), "ingested_at").alias("row")
+    )
+    newest = F.max_by("row.risk_probability", F.struct("row.ingested_at", "TransactionId"))
+    table = (
+        latest.where("row.CustomerId is not null")
+        .groupBy("row.CustomerId", "row.model_uri")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.avg("row.risk_probability").alias("risk_probability"),
+            newest.alias("latest_probability"),
+        )
+        .withColumn("predicted_class", (F.col("risk_probability") >= 0.5).cast("int"))
+        .select("CustomerId", "transactions", "risk_probability", "latest_probability", "predicted_class", "model_uri")
+    )
+    path = output_path or scratch_path(spark, "customer-scores")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def risk_score_calibration(spark: SparkSession, data_dir: str, model_uri: str | None = None) -> DataFrame:
+    """Observed high-risk share of labelled rows per tenth of predicted probability.
+
+    ``captured_high_risk`` is the share of all high-risk rows in the band or
+    a higher one, ``captured_other`` that of all other rows: what a threshold
+    at the band's lower end would catch.
+    """
+    _, weights = _model(spark, data_dir, model_uri)
+    rows, stats = labelled_feature_rows(spark, data_dir)
+    scored = rows.select("is_high_risk", R.logistic(R.linear_score(weights, stats.named_expressions())).alias("p"))
+    bands = scored.groupBy(F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_high_risk") == 1).alias("high_risk"), F.avg("p").alias("mean_probability")
+    )
+    # At most ten rows from here on.
+    down, whole = Window.orderBy(F.desc("band")), Window.partitionBy()
+    captured = lambda n: F.try_divide(F.sum(n).over(down), F.sum(n).over(whole))
+    return bands.select(
+        "band",
+        "rows",
+        "high_risk",
+        "mean_probability",
+        (F.col("high_risk") / F.col("rows")).alias("observed_share"),
+        captured(F.col("high_risk")).alias("captured_high_risk"),
+        captured(F.col("rows") - F.col("high_risk")).alias("captured_other"),
+    )
+
+
 def evaluate_stored_model(spark: SparkSession, data_dir: str, model_uri: str | None = None) -> DataFrame:
     """Confusion counts and metrics of a stored model on labelled rows."""
     _, weights = _model(spark, data_dir, model_uri)
@@ -165,6 +222,29 @@ WHERE s.model_uri = {_DEFAULT_URI_SQL} AND t.event_time IS NOT NULL
 GROUP BY 1, s.model_uri
 """
 
+CUSTOMER_RISK_SCORES_SQL = f"""
+WITH {_SCORES_SQL},
+p AS (SELECT e.TransactionId, e.ingested_at, e.CustomerId, 1 / (1 + exp(-score)) AS p, s.model_uri
+      FROM scores s JOIN e USING (rid) WHERE s.model_uri = {_DEFAULT_URI_SQL}
+      QUALIFY row_number() OVER (PARTITION BY e.TransactionId ORDER BY e.ingested_at DESC) = 1)
+SELECT CustomerId, count(*) AS transactions, avg(p) AS risk_probability,
+       arg_max(p, (ingested_at, TransactionId)) AS latest_probability, CAST(avg(p) >= 0.5 AS INTEGER) AS predicted_class,
+       model_uri
+FROM p WHERE CustomerId IS NOT NULL GROUP BY CustomerId, model_uri
+"""
+
+RISK_SCORE_CALIBRATION_SQL = f"""
+WITH {_SCORES_SQL},
+p AS (SELECT 1 / (1 + exp(-score)) AS p, l.is_high_risk AS y FROM scores s JOIN e USING (rid)
+      JOIN customer_labels l ON e.CustomerId = l.CustomerId WHERE s.model_uri = {_DEFAULT_URI_SQL}),
+b AS (SELECT CAST(least(floor(10 * p), 9) AS INTEGER) AS band, count(*) AS rows, count(*) FILTER (WHERE y = 1) AS high_risk,
+             avg(p) AS mean_probability FROM p GROUP BY 1)
+SELECT band, rows, high_risk, mean_probability, high_risk / rows AS observed_share,
+       sum(high_risk) OVER (ORDER BY band DESC) / nullif(sum(high_risk) OVER (), 0) AS captured_high_risk,
+       sum(rows - high_risk) OVER (ORDER BY band DESC) / nullif(sum(rows - high_risk) OVER (), 0) AS captured_other
+FROM b
+"""
+
 _LABELLED_SQL = f"""
 {_SCORES_SQL},
 lab AS (SELECT e.rid, e.category, l.is_high_risk AS y, s.model_uri, CAST(s.score > 0 AS INTEGER) AS p

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from txrisk.functions import nan_to_null
 from txrisk.operators import customers as C
 from txrisk.operators import profiling as P
-from txrisk.sources import read_transactions
+from txrisk.sources import read_table, read_transactions
 
 KEYS = ["TransactionId", "ingested_at"]
 
@@ -23,14 +23,19 @@ def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return _tx(spark, data_dir).orderBy("TransactionId", "ingested_at").limit(n)
 
 
+def _as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table with the columns and types of its files, whatever they are."""
+    return read_table(spark, data_dir, "transactions")
+
+
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts, and each column's type and non-null count."""
-    return P.table_overview(spark, _tx(spark, data_dir))
+    return P.table_overview(spark, _as_stored(spark, data_dir))
 
 
 def column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric, categorical or other kind of each stored column."""
-    return P.column_kinds(spark, _tx(spark, data_dir))
+    return P.column_kinds(spark, _as_stored(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,7 @@ def categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.missing_report(spark, _tx(spark, data_dir))
+    return P.missing_report(spark, _as_stored(spark, data_dir))
 
 
 def missing_mask(spark: SparkSession, data_dir: str) -> DataFrame:

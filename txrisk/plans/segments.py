@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import customers as C
 from txrisk.operators import segments as S
-from txrisk.session import scratch_path
+from txrisk.session import scratch_path, stored
 from txrisk.sources import read_customer_labels, read_segment_centres, read_transactions
 
 DEFAULT_CUTOFF_A = _dt.datetime(2025, 12, 1)
@@ -19,7 +18,7 @@ DEFAULT_CUTOFF_B = _dt.datetime(2026, 1, 1)
 
 def _scaled(spark: SparkSession, data_dir: str, cutoff: _dt.datetime | None = None) -> DataFrame:
     tx = C.with_event_time(read_transactions(spark, data_dir))
-    rfm = S.rfm_table(tx, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
+    rfm = stored(S.rfm_table(tx, cutoff), "rfm")
     return S.standardize(rfm)
 
 
@@ -54,7 +53,7 @@ def label_with_given_centres(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Proxy risk label per customer from the stored centres; writes the table."""
-    assigned = _assigned(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    assigned = stored(_assigned(spark, data_dir), "assigned-segments")
     labels = S.label(assigned, S.risky_cluster_of(assigned))
     path = output_path or scratch_path(spark, "risk-labels")
     labels.write.mode("overwrite").parquet(path)
@@ -84,7 +83,7 @@ def segment_migration(
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per (label from stored centres, stored label)."""
-    assigned = _assigned(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    assigned = stored(_assigned(spark, data_dir), "assigned-segments")
     derived = S.label(assigned, S.risky_cluster_of(assigned)).withColumnRenamed("is_high_risk", "derived")
     stored = read_customer_labels(spark, data_dir).withColumnRenamed("is_high_risk", "stored")
     return derived.join(stored, "CustomerId", "left").groupBy("derived", "stored").agg(
@@ -129,7 +128,7 @@ def build_risk_labels(spark: SparkSession, data_dir: str, output_path: str | Non
     if fitted is None:
         return spark.createDataFrame([], schema)
     centres, _, _ = fitted
-    assigned = S.assign(z, centres).persist(StorageLevel.MEMORY_AND_DISK)
+    assigned = stored(S.assign(z, centres), "assigned-segments")
     risky = S.risky_cluster_of(assigned)
     out = assigned.select(
         "CustomerId",

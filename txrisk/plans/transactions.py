@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 from txrisk.functions import event_time, nan_to_null, ntz_literal, time_status
 from txrisk.plans.oracle_sql_parts import EVENT_TIME_SQL, PARSED_TX_SQL
 from txrisk.operators import customers as C
+from txrisk.session import stored
 from txrisk.sources import read_customer_labels, read_transactions
 from txrisk.sources.tables import TRANSACTION_COLUMNS
 
@@ -76,9 +75,7 @@ def labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM, amount statistics, first/last activity and stored label per customer."""
     tx = C.with_event_time(_tx(spark, data_dir))
-    summary = C.customer_summary(tx, keep_null_customer=True).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    summary = stored(C.customer_summary(tx, keep_null_customer=True), "customer-summary")
     latest = summary.agg(F.max("last_time")).first()[0]
     snapshot = None if latest is None else latest + _dt.timedelta(days=1)
     known = summary.where(F.col("CustomerId").isNotNull())

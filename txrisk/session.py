@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -40,6 +40,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under :func:`work_dir` and return the table read back.
+
+    Used where several jobs need an intermediate result.  Unlike a cache, it
+    needs no release, is never mistaken for newer data under the same input
+    path, and does not have to be recomputed when an executor is lost.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class case_sensitive:
     """Resolve column names case-sensitively inside a ``with`` block.
 

@@ -83,33 +83,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A small table stored as one Parquet row group is read by a single task,
-    and every row-level step before the first shuffle would run there.  Such
-    a scan is spread round-robin over the cores; a scan of many files or row
-    groups, the normal case for large tables, is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, cores // 2):
-        return df.repartition(cores)
-    return df
-
-
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, schema=None, spread_rows: bool = False
-) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; fact tables may be spread (see :func:`spread`)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(data_dir, name))
-    return spread(df) if spread_rows else df
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, by default with the schema it is stored in."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "transactions", TRANSACTION_SCHEMA, spread_rows=True)
+    return read_table(spark, data_dir, "transactions", TRANSACTION_SCHEMA)
 
 
 def read_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +98,7 @@ def read_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "scoring_requests", SCORING_REQUEST_SCHEMA, spread_rows=True)
+    return read_table(spark, data_dir, "scoring_requests", SCORING_REQUEST_SCHEMA)
 
 
 def read_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:

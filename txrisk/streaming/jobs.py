@@ -18,21 +18,26 @@ from txrisk.plans.ingest import CURRENT_COLUMNS, prepared_deliveries
 from txrisk.plans.scoring import serving_model
 from txrisk.session import scratch_path, work_dir
 from txrisk.sources.tables import SCORING_REQUEST_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from txrisk.streaming.sinks import read_current, upsert_buckets, write_batch
-from txrisk.streaming.sources import instant, table_stream, wall_clock
+from txrisk.streaming.sinks import append_updates, read_current, write_batch
+from txrisk.streaming.sources import instant, is_directory, table_stream, wall_clock
 
-# Deliveries arrive in ingested_at order; copies share their ingested_at, so
-# a copy is either caught by the de-duplication state or older than the
-# watermark and dropped as a repeat.  The delay only absorbs small disorder.
-ARRIVAL_DELAY = "6 hours"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 QUARANTINE_COLUMNS = TRANSACTION_COLUMNS + ["reason"]
 
 
 def _run(query_builder, checkpoint: str, trigger: dict | None, wait: bool):
+    """Start the query with its state on executor disks, not in their heaps."""
+    spark = SparkSession.active()
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)  # a query keeps what it starts with
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     if wait:
         query.awaitTermination()
     return query
@@ -42,13 +47,22 @@ def _deliveries(spark: SparkSession, data_dir: str, source_path: str | None) ->
     return table_stream(spark, data_dir, "transactions", TRANSACTION_SCHEMA, source_path=source_path)
 
 
-def _distinct_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop copies of a delivery (equal TransactionId and ingested_at)."""
-    return (
-        stream.withColumn("__arrived", instant("ingested_at"))
-        .withWatermark("__arrived", ARRIVAL_DELAY)
-        .dropDuplicates(["TransactionId", "ingested_at", "__arrived"])
-    )
+def _without_copies(stream: DataFrame, keys: list[str], arrived: str, arrival_delay: str | None) -> DataFrame:
+    """Drop repeated rows (equal ``keys``).
+
+    By default the state remembers every row ever seen, because files of a
+    table come in no particular order of arrival time.  For a feed known to
+    arrive in order up to ``arrival_delay`` (such as ``"6 hours"``), that much
+    memory is enough; rows that come later than that are dropped.
+    """
+    if arrival_delay is None:
+        return stream.dropDuplicates(keys)
+    marked = stream.withColumn("__arrived", instant(arrived)).withWatermark("__arrived", arrival_delay)
+    return marked.dropDuplicates([*keys, "__arrived"]).drop("__arrived")
+
+
+def _distinct_deliveries(stream: DataFrame, arrival_delay: str | None) -> DataFrame:
+    return _without_copies(stream, ["TransactionId", "ingested_at"], "ingested_at", arrival_delay)
 
 
 def stream_ingest_transactions(
@@ -73,31 +87,29 @@ def stream_ingest_transactions(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good = batch.where(F.col("event_time").isNotNull()).select(*CURRENT_COLUMNS)
-        upsert_buckets(spark, good, f"{base}/current", ["TransactionId"], "ingested_at", batch_id)
+        append_updates(good, f"{base}/current", ["TransactionId"], "ingested_at", batch_id)
         bad = batch.where(F.col("event_time").isNull()).select(*TRANSACTION_COLUMNS).withColumn(
             "reason", F.when(F.col("TransactionStartTime").isNull(), "missing_time").otherwise("bad_time")
         )
-        upsert_buckets(spark, bad, f"{base}/quarantine", ["TransactionId", "ingested_at"], "ingested_at", batch_id)
+        append_updates(bad, f"{base}/quarantine", ["TransactionId", "ingested_at"], "ingested_at", batch_id)
         batch.unpersist()
 
     _run(prepared.writeStream.foreachBatch(apply), f"{base}/_checkpoint", trigger, wait)
-    return _read_or_empty(spark, f"{base}/current", CURRENT_COLUMNS, TRANSACTION_SCHEMA, extra="event_time timestamp_ntz")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TRANSACTION_SCHEMA.fields)
+    current = _current(spark, f"{base}/current", ["TransactionId"], "ingested_at", f"{ddl}, event_time timestamp_ntz")
+    return current.select(*CURRENT_COLUMNS)
+
 
+def _current(spark: SparkSession, path: str, keys: list[str], order: str, ddl: str) -> DataFrame:
+    """The merged table at ``path``, or an empty one with the columns of ``ddl``."""
+    current = read_current(spark, path, keys, order)
+    return spark.createDataFrame([], ddl) if current is None else current
 
-def _read_or_empty(spark, path, columns, schema=None, extra=None, ddl=None, versioned=True):
-    from txrisk.streaming.sources import is_directory
 
-    if versioned:
-        current = read_current(spark, path)
-        if current is not None:
-            return current.select(*columns)
-    elif is_directory(spark, path):
-        return spark.read.parquet(path).select(*columns)
-    if ddl is None:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        if extra:
-            ddl += ", " + extra
-    return spark.createDataFrame([], ddl).select(*columns)
+def _appended(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """All rows written to ``path``, with the columns of ``ddl``."""
+    empty = spark.createDataFrame([], ddl)
+    return spark.read.parquet(path).select(*empty.columns) if is_directory(spark, path) else empty
 
 
 def stream_daily_volume(
@@ -107,6 +119,7 @@ def stream_daily_volume(
     source_path: str | None = None,
     trigger: dict | None = None,
     wait: bool = True,
+    arrival_delay: str | None = None,
 ) -> DataFrame:
     """Per event day: distinct deliveries, their amount total and fraud count.
 
@@ -116,7 +129,7 @@ def stream_daily_volume(
     """
     base = output_path or scratch_path(spark, "stream-daily-volume")
     work_dir(spark)
-    rows = _distinct_deliveries(_deliveries(spark, data_dir, source_path)).withColumn(
+    rows = _distinct_deliveries(_deliveries(spark, data_dir, source_path), arrival_delay).withColumn(
         "event_time", event_time("TransactionStartTime")
     )
     daily = rows.where(F.col("event_time").isNotNull()).groupBy(F.to_date("event_time").alias("day")).agg(
@@ -126,11 +139,11 @@ def stream_daily_volume(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, batch.withColumn("__batch", F.lit(batch_id)), f"{base}/daily", ["day"], "__batch", batch_id, 4)
+        append_updates(batch.withColumn("__batch", F.lit(batch_id)), f"{base}/daily", ["day"], "__batch", batch_id)
 
     _run(daily.writeStream.outputMode("update").foreachBatch(apply), f"{base}/_checkpoint", trigger, wait)
-    cols = ["day", "rows", "total_amount", "fraud"]
-    return _read_or_empty(spark, f"{base}/daily", cols, ddl="day date, rows bigint, total_amount double, fraud bigint")
+    ddl = "day date, rows bigint, total_amount double, fraud bigint, __batch bigint"
+    return _current(spark, f"{base}/daily", ["day"], "__batch", ddl).drop("__batch")
 
 
 def stream_customer_running_totals(
@@ -140,11 +153,12 @@ def stream_customer_running_totals(
     source_path: str | None = None,
     trigger: dict | None = None,
     wait: bool = True,
+    arrival_delay: str | None = None,
 ) -> DataFrame:
     """Running per-customer deliveries, amount total, last event and arrival time."""
     base = output_path or scratch_path(spark, "stream-customer-totals")
     work_dir(spark)
-    rows = _distinct_deliveries(_deliveries(spark, data_dir, source_path)).withColumn(
+    rows = _distinct_deliveries(_deliveries(spark, data_dir, source_path), arrival_delay).withColumn(
         "event_time", event_time("TransactionStartTime")
     )
     totals = rows.where(F.col("CustomerId").isNotNull()).groupBy("CustomerId").agg(
@@ -155,14 +169,14 @@ def stream_customer_running_totals(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, batch.withColumn("__batch", F.lit(batch_id)), f"{base}/totals", ["CustomerId"], "__batch", batch_id)
+        append_updates(batch.withColumn("__batch", F.lit(batch_id)), f"{base}/totals", ["CustomerId"], "__batch", batch_id)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(apply), f"{base}/_checkpoint", trigger, wait)
-    cols = ["CustomerId", "rows", "total_amount", "last_time", "last_ingested"]
-    return _read_or_empty(
-        spark, f"{base}/totals", cols,
-        ddl="CustomerId string, rows bigint, total_amount double, last_time timestamp_ntz, last_ingested timestamp_ntz",
+    ddl = (
+        "CustomerId string, rows bigint, total_amount double, last_time timestamp_ntz, "
+        "last_ingested timestamp_ntz, __batch bigint"
     )
+    return _current(spark, f"{base}/totals", ["CustomerId"], "__batch", ddl).drop("__batch")
 
 
 def stream_fraud_alerts(
@@ -172,6 +186,7 @@ def stream_fraud_alerts(
     source_path: str | None = None,
     trigger: dict | None = None,
     wait: bool = True,
+    arrival_delay: str | None = None,
 ) -> DataFrame:
     """One alert per distinct confirmed-fraud delivery, to an append-only sink.
 
@@ -181,8 +196,7 @@ def stream_fraud_alerts(
     """
     base = output_path or scratch_path(spark, "stream-fraud-alerts")
     alerts = (
-        _distinct_deliveries(_deliveries(spark, data_dir, source_path))
-        .where(F.col("FraudResult") == 1)
+        _distinct_deliveries(_deliveries(spark, data_dir, source_path).where(F.col("FraudResult") == 1), arrival_delay)
         .select(
             "TransactionId",
             "ingested_at",
@@ -192,11 +206,8 @@ def stream_fraud_alerts(
         )
     )
     _run(alerts.writeStream.format("parquet").option("path", f"{base}/alerts"), f"{base}/_checkpoint", trigger, wait)
-    cols = ["TransactionId", "ingested_at", "CustomerId", "Amount", "event_time"]
-    return _read_or_empty(
-        spark, f"{base}/alerts", cols, versioned=False,
-        ddl="TransactionId string, ingested_at timestamp_ntz, CustomerId string, Amount double, event_time timestamp_ntz",
-    )
+    ddl = "TransactionId string, ingested_at timestamp_ntz, CustomerId string, Amount double, event_time timestamp_ntz"
+    return _appended(spark, f"{base}/alerts", ddl)
 
 
 def stream_hourly_windows_with_watermark(
@@ -243,7 +254,7 @@ def stream_hourly_windows_with_watermark(
             "total_amount",
             F.lit(batch_id).alias("__batch"),
         )
-        upsert_buckets(spark, out, f"{base}/windows", ["window_start"], "__batch", batch_id, 8)
+        append_updates(out, f"{base}/windows", ["window_start"], "__batch", batch_id)
         latest = batch.agg(F.max("__latest")).first()[0]
         if latest is not None:
             spark.createDataFrame([(batch_id, latest)], "batch long, latest timestamp").write.mode(
@@ -251,13 +262,8 @@ def stream_hourly_windows_with_watermark(
             ).parquet(f"{base}/progress/batch={batch_id}")
 
     _run(hourly.writeStream.outputMode("update").foreachBatch(apply), f"{base}/_checkpoint", trigger, wait)
-    cols = ["window_start", "window_end", "rows", "total_amount"]
-    windows = _read_or_empty(
-        spark, f"{base}/windows", cols,
-        ddl="window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, total_amount double",
-    )
-    from txrisk.streaming.sources import is_directory
-
+    ddl = "window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, total_amount double, __batch bigint"
+    windows = _current(spark, f"{base}/windows", ["window_start"], "__batch", ddl).drop("__batch")
     if not is_directory(spark, f"{base}/progress"):
         return windows.withColumn("finalised", F.lit(False))
     latest = spark.read.parquet(f"{base}/progress").agg(F.max("latest")).first()[0]
@@ -273,22 +279,18 @@ def score_requests_stream(
     source_path: str | None = None,
     trigger: dict | None = None,
     wait: bool = True,
+    arrival_delay: str | None = None,
 ) -> DataFrame:
     """Score requests as they arrive with the model fixed at start.
 
-    A re-delivered record_id (identical copy, same received_at) is dropped
-    by the de-duplication state or, once older than the watermark, as late.
+    A re-delivered record_id (an identical copy) is dropped by the
+    de-duplication state (see :func:`_without_copies` for ``arrival_delay``).
     Scores and rejects go to separate tables, one folder per micro-batch.
     """
     base = output_path or scratch_path(spark, "stream-scores")
     uri, weights = serving_model(spark, data_dir, model_uri)
     stream = table_stream(spark, data_dir, "scoring_requests", SCORING_REQUEST_SCHEMA, source_path=source_path)
-    distinct = (
-        stream.withColumn("__arrived", instant("received_at"))
-        .withWatermark("__arrived", ARRIVAL_DELAY)
-        .dropDuplicates(["record_id", "__arrived"])
-        .drop("__arrived")
-    )
+    distinct = _without_copies(stream, ["record_id"], "received_at", arrival_delay)
     results = Q.scored(Q.evaluate_requests(distinct, weights), uri)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -298,11 +300,8 @@ def score_requests_stream(
         batch.unpersist()
 
     _run(results.writeStream.foreachBatch(apply), f"{base}/_checkpoint", trigger, wait)
-    cols = ["record_id", "status", "reason", "risk_probability", "predicted_class", "model_uri"]
     ddl = "record_id bigint, status string, reason string, risk_probability double, predicted_class int, model_uri string"
-    return _read_or_empty(spark, f"{base}/scores", cols, ddl=ddl, versioned=False).unionByName(
-        _read_or_empty(spark, f"{base}/rejects", cols, ddl=ddl, versioned=False)
-    )
+    return _appended(spark, f"{base}/scores", ddl).unionByName(_appended(spark, f"{base}/rejects", ddl))
 
 
 # ---------------------------------------------------------------------------

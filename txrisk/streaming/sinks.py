@@ -1,12 +1,15 @@
 """Sinks that make micro-batch replays and crashes harmless.
 
-``upsert_buckets`` merges a batch into a keyed table split into hash
-buckets.  Each batch writes new versions of the buckets it touches to its own
-folder, ``<path>/batch=<id>/bucket=<k>``; a folder only counts once its
-``_SUCCESS`` marker exists.  The current table is, for every bucket, its
-version from the newest committed batch.  So a crash mid-write leaves the
-previous versions untouched, and a replayed batch rewrites the same folder
-from the same inputs.  Within a bucket the latest version of each key wins.
+A keyed table is a folder of batches.  ``append_updates`` writes one batch's
+own rows, reduced to the latest row per key, to ``<path>/batch=<id>``; a
+replayed batch rewrites the same folder from the same input.  A batch counts
+once its ``_SUCCESS`` marker exists.  ``read_current`` merges the batches: the
+latest version of each key wins, whatever the order of arrival.
+
+Reading costs more as batches pile up.  ``compact`` merges all of them so far
+into ``<path>/base=<id>``, and readers start from the newest base.  Folders up
+to that id are then unused; storage may expire them once no reader that
+started earlier is left.  They are never deleted here.
 
 ``write_batch`` stores a batch's rows under their batch id, overwriting on
 replay.
@@ -19,40 +22,20 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "bucket"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-
-def bucket_versions(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
-    """Folder of the newest committed version of each bucket.
-
-    Only batches below ``before`` count when it is given.
-    """
-    jvm, root, fs = _fs(spark, path)
+def _committed(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+    """Folders ``<kind>=<id>`` at ``path`` that were written completely."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return {}
-    latest: dict[int, tuple[int, str]] = {}
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("batch=")):
-            continue
-        batch = int(name.split("=", 1)[1])
-        if before is not None and batch >= before:
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            continue
-        for sub in fs.listStatus(st.getPath()):
-            sname = sub.getPath().getName()
-            if sub.isDirectory() and sname.startswith(f"{BUCKET}="):
-                b = int(sname.split("=", 1)[1])
-                if b not in latest or latest[b][0] < batch:
-                    latest[b] = (batch, sub.getPath().toString())
-    return {b: p for b, (_, p) in latest.items()}
+    found = {}
+    for status in fs.listStatus(root):
+        name, _, number = status.getPath().getName().partition("=")
+        if name == kind and number.isdigit() and fs.exists(hadoop.Path(status.getPath(), "_SUCCESS")):
+            found[int(number)] = status.getPath().toString()
+    return found
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -62,51 +45,34 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return df.groupBy(*keys).agg(best.alias("__row")).select(*keys, "__row.*")
 
 
-def upsert_buckets(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order: str,
-    batch_id: int,
-    buckets: int = 32,
-) -> None:
-    """Merge ``updates`` into the versioned bucket table at ``path``."""
-    keyed = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
-    if not touched:
-        return
-    versions = bucket_versions(spark, path, before=batch_id)
-    old = [versions[b] for b in touched if b in versions]
-    combined = keyed
-    if old:
-        existing = spark.read.parquet(*old)
-        combined = existing.unionByName(keyed.drop(BUCKET)).withColumn(
-            BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-        )
-    merged = latest_by_key(combined, [*keys, BUCKET], order)
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{path}/batch={batch_id}")
+def append_updates(updates: DataFrame, path: str, keys: Sequence[str], order: str, batch_id: int) -> None:
+    """Add one batch of new or changed rows to the table at ``path``."""
+    latest_by_key(updates, keys, order).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
 def next_batch_id(spark: SparkSession, path: str) -> int:
-    """One more than the newest batch folder at ``path`` (0 for a new table)."""
-    jvm, root, fs = _fs(spark, path)
-    if not fs.exists(root):
-        return 0
-    ids = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(root)
-        if st.isDirectory() and st.getPath().getName().startswith("batch=")
-    ]
-    return max(ids) + 1 if ids else 0
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current table: each bucket's newest committed version (or None)."""
-    versions = bucket_versions(spark, path)
-    if not versions:
+    """One more than the newest committed batch at ``path`` (0 for a new table)."""
+    return max([*_committed(spark, path, "batch"), *_committed(spark, path, "base")], default=-1) + 1
+
+
+def read_current(spark: SparkSession, path: str, keys: Sequence[str], order: str) -> DataFrame | None:
+    """The latest version of every row in the table, or None for a new table."""
+    bases = _committed(spark, path, "base")
+    last = max(bases, default=-1)
+    folders = [folder for n, folder in sorted(_committed(spark, path, "batch").items()) if n > last]
+    folders += [bases[last]] if bases else []
+    if not folders:
+        return None
+    return latest_by_key(spark.read.parquet(*folders), keys, order)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], order: str) -> int | None:
+    """Merge all committed batches into a new base; its id, or None if there is nothing new."""
+    last = max(_committed(spark, path, "batch"), default=-1)
+    if last <= max(_committed(spark, path, "base"), default=-1):
         return None
-    return spark.read.parquet(*versions.values())
+    read_current(spark, path, keys, order).write.mode("overwrite").parquet(f"{path}/base={last}")
+    return last
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
