@@ -27,6 +27,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,7 @@ BLOCK_GRAMS = 1 << 18
 BAND = 1.6
 RETRIES = 8
 TEXT_BYTES = 1 << 22
+FILTER_BITS = 1 << 26
 
 
 def gram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -138,13 +140,34 @@ def _parts(size: int, threshold: Fraction):
     return parts
 
 
-def _texts_by_class(size: int):
-    """The text of every class, once per batch."""
+def _class_filter(classes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bit of every class set (by class modulo its size)."""
+    bit = F.pmod("class", F.lit(FILTER_BITS)) + 1
+    slices = classes.groupBy(F.bitmap_bucket_number(bit).alias("slice")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+    )
+    bitmap = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for row in slices.collect():
+        bits = np.frombuffer(row["bits"], dtype=np.uint8)
+        bitmap[(row["slice"] - 1) * len(bits) :][: len(bits)] = bits
+    return bitmap
+
+
+def _texts_by_class(size: int, bitmap: Broadcast):
+    """The text of every class that the bitmap may hold, once per batch.
+
+    Most texts have no neighbours and need not be exchanged; the few that
+    share a bit with another class are left out by the join that follows.
+    """
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = [class_id(grams) if len(grams) else None for grams in gram_sets(batch.column("text"), size)]
-            first = {name: i for i, name in reversed(list(enumerate(names))) if name is not None}
+            first = {
+                name: i
+                for i, name in reversed(list(enumerate(names)))
+                if name is not None and bitmap.value[name % FILTER_BITS >> 3] >> (name & 7) & 1
+            }
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(first), pa.int64()), batch.column("text").take(pa.array(list(first.values()), pa.int64()))],
                 ["class", "text"],
@@ -247,8 +270,9 @@ def link_classes(docs: DataFrame, size: int, threshold: float) -> tuple[DataFram
         .select("group", F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("grams") / BLOCK_GRAMS)).alias("n_blocks"))
         .where("n_blocks > 1")
     )
+    bitmap = docs.sparkSession.sparkContext.broadcast(_class_filter(grouped))
     texts = (
-        docs.mapInArrow(_texts_by_class(size), "class long, text string")
+        docs.mapInArrow(_texts_by_class(size, bitmap), "class long, text string")
         .join(grouped.select("class", "group", "members"), "class")
         .dropDuplicates(["class"])
     )
