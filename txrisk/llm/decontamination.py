@@ -49,9 +49,9 @@ def votes(words: np.ndarray, longest: int) -> np.ndarray:
     return sums
 
 
-def fingerprints(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """SimHash of the words from ``begin`` to ``end`` (exclusive) of each window."""
-    return np.packbits((sums[end] - sums[begin]) > 0, axis=1).view(np.uint64).ravel()
+def fingerprints(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """SimHash of each window, from the running sums before and after it."""
+    return np.packbits((after - before) > 0, axis=1).view(np.uint64).ravel()
 
 
 def _near_values() -> np.ndarray:
@@ -111,8 +111,8 @@ class Benchmark:
         self.by_size = {}
         for size in np.unique(sizes[sizes > 0]):
             items = np.flatnonzero(sizes == size)
-            prints = [fingerprints(votes(self.words[i][:size], self.longest), np.array([0]), np.array([size]))[0] for i in items]
-            self.by_size[int(size)] = (items, ItemIndex(np.array(prints, dtype=np.uint64)))
+            sums = np.stack([votes(self.words[i][:size], self.longest)[[0, size]] for i in items])
+            self.by_size[int(size)] = (items, ItemIndex(fingerprints(sums[:, 0], sums[:, 1])))
 
     def weigh(self, shingles: np.ndarray) -> float:
         """Total weight of distinct shingles; those of no item weigh like one item's own."""
@@ -147,16 +147,19 @@ def match_texts(bench: Benchmark, words: np.ndarray, ranges: np.ndarray, thresho
     best: dict[tuple[int, int], tuple] = {}
     for size, (items, index) in bench.by_size.items():
         step = max(1, size // STEPS_PER_ITEM)
+        # Windows a step apart over all texts at once, less those that span two texts,
+        # and one at either end of every text, which may be a little short.
+        begin = np.arange(0, max(0, len(words) - size + 1), step)
+        grid = fingerprints(sums[: len(begin) * step : step], sums[size::step][: len(begin)])
+        whole = owner[begin] == owner[begin + size - 1]
         long_enough = ends - begins >= threshold * size
         edges = np.concatenate([begins[long_enough], np.maximum(ends - size, begins)[long_enough]])
-        begin = np.unique(np.concatenate([np.arange(0, len(words), step), edges]))
-        begin = begin[begin < len(words)]
-        end = np.minimum(begin + size, ends[owner[begin]])
-        inside = end - begin >= threshold * size
-        begin, end = begin[inside], end[inside]
+        begin = np.concatenate([begin[whole], edges])
         if len(begin) == 0:
             continue
-        window, item = index.search(fingerprints(sums, begin, end))
+        end = np.minimum(begin + size, ends[owner[begin]])
+        edge_prints = fingerprints(sums[edges], sums[end[len(end) - len(edges) :]])
+        window, item = index.search(np.concatenate([grid[whole], edge_prints]))
         # Item shingles near the window bound the similarity from above.
         margin = step + size // 16 + 1
         first = np.maximum(begin[window] - margin, begins[owner[begin[window]]])
