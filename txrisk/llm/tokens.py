@@ -20,6 +20,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from txrisk.llm.tables import read_documents, written
 from txrisk.session import scratch_path
 
 BLOCK_TOKENS = 1 << 19
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 800_000
 TEXT_BYTES = 1 << 21
 END_ID = 0
 
@@ -47,8 +48,11 @@ class ChunkTokenizer:
     The tokenizer works on words with the blank before them, independently of
     each other, so a text's ids are those of its chunks joined.  Only special
     tokens written out in a text break it up first; such texts are tokenized
-    as a whole.  The cache holds at most ``CACHED_CHUNKS`` chunks and starts
-    afresh beyond that.
+    as a whole.  A point or comma after a letter or digit is always a token of
+    its own, so a word with one needs no tokenizing if the word is known.
+
+    The cache holds at most ``CACHED_CHUNKS`` chunks.  Beyond that the newer
+    half goes: frequent words were seen early.
     """
 
     def __init__(self, path: str):
@@ -63,13 +67,22 @@ class ChunkTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit integers."""
         chunks = [[text] if self.special.search(text) else _CHUNK.findall(text) for text in texts]
-        new = list(set().union(*chunks).difference(self.ids))
-        if len(self.ids) + len(new) > CACHED_CHUNKS:
-            self.ids.clear()
-            new = list(set().union(*chunks))
+        known = self.ids
+        wanted = set().union(*chunks)
+        if len(known) + len(wanted) > CACHED_CHUNKS:
+            known = self.ids = dict(islice(known.items(), CACHED_CHUNKS // 2))
+        new = wanted.difference(known)
+        pointed = [c for c in new if c[-1] in ".," and c[-2:-1].isalnum()]
+        new.difference_update(pointed)
+        new.update(c[:-1] for c in pointed)
+        if pointed:
+            new.update(".,")
+        new = list(new.difference(known))
         for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[chunk] = np.array(coded.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, own)) for own in chunks]
+            known[chunk] = np.array(coded.ids, dtype="<u4").tobytes()
+        for chunk in pointed:
+            known[chunk] = known[chunk[:-1]] + known[chunk[-1]]
+        return [b"".join(map(known.__getitem__, own)) for own in chunks]
 
 
 _tokenizers: dict[str, ChunkTokenizer] = {}
