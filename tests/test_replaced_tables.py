@@ -44,11 +44,13 @@ def test_stored_schema_is_reported(spark, small_dir):
     assert profiling.table_overview(spark, folder).count() == profiling.missing_report(spark, folder).count() == len(kinds)
 
 
-def test_constant_columns_need_no_narrowing(spark, monkeypatch):
-    df = spark.range(5000).selectExpr("7 as x", "id % 2 as y")
-    tracker, group = spark.sparkContext.statusTracker(), "constant-column"
-    spark.sparkContext.setJobGroup(group, "quantiles of few values")
-    stats = column_stats(df, ["x", "y"], (0.25, 0.5, 0.75), limit=100, accuracy=1000)
+@pytest.mark.parametrize(("column", "third_quartile", "most_jobs"), [("7", 7, 10), ("id % 2", 1, 14)])
+def test_few_values_need_no_rounds_of_narrowing(spark, column, third_quartile, most_jobs):
+    # Four passes without narrowing, two more for the single round that shows it is in vain.
+    df = spark.range(5000).selectExpr(f"{column} as x")
+    group = f"quantiles of {column}"
+    spark.sparkContext.setJobGroup(group, group)
+    stats = column_stats(df, ["x"], (0.25, 0.5, 0.75), limit=100, accuracy=1000)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert stats["x"]["q"][0.5] == 7 and stats["y"]["q"][0.75] == 1
-    assert len(tracker.getJobIdsForGroup(group)) <= 12
+    assert stats["x"]["q"][0.75] == third_quartile
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= most_jobs

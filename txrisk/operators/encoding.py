@@ -85,7 +85,9 @@ class CategoricalStat:
 
 def _one_hot(value: Column, values: list) -> Column:
     """1.0 in the place of the row's value, 0.0 in all others."""
-    return F.transform(F.lit(values), lambda v: F.when(v == value, F.lit(1.0)).otherwise(F.lit(0.0)))
+    kind = "long" if isinstance(values[0], int) else "string"
+    vocabulary = F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")  # one literal, however many values
+    return F.transform(vocabulary, lambda v: F.when(v == value, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
 @dataclass
@@ -105,13 +107,18 @@ class EncoderStats:
             out += [f"cat__{s.feature}_{s.text(v)}" for v in s.values]
         return out
 
-    def expressions(self) -> list[Column]:
-        """One double column expression per encoded feature, in name order."""
+    def numeric_expressions(self) -> list[Column]:
+        """Filled and standardised numeric features."""
         out = []
         for s in self.kept_numeric:
             x = nan_to_null(F.col(s.feature).cast("double"))
             filled = F.coalesce(x, F.lit(float(s.median)))
             out.append((filled - F.lit(float(s.mean))) / F.lit(float(s.scale)))
+        return out
+
+    def expressions(self) -> list[Column]:
+        """One double column expression per encoded feature, in name order."""
+        out = self.numeric_expressions()
         for s in self.categorical:
             filled = F.coalesce(F.col(s.feature), F.lit(s.mode)) if s.mode is not None else F.col(s.feature)
             for v in s.values:
@@ -123,8 +130,7 @@ class EncoderStats:
 
     def features_array(self) -> Column:
         """All encoded features of a row, in name order."""
-        numeric = self.expressions()[: len(self.kept_numeric)]
-        blocks = [F.array(*numeric).cast("array<double>")]
+        blocks = [F.array(*self.numeric_expressions()).cast("array<double>")]
         for s in self.categorical:
             if s.values:
                 blocks.append(_one_hot(F.coalesce(F.col(s.feature), F.lit(s.mode)), s.values))

@@ -134,10 +134,12 @@ def column_stats(
             if not missed:
                 return
 
+    # A bracket that a sketch cannot narrow holds few distinct values, however
+    # many rows it has: nearly all of them equal one of its ends.
+    few_values = set()
     for _ in range(MAX_ROUNDS):
         settle()
-        # However many rows it holds, a bracket of a single value needs no narrowing.
-        wide = [(i, k) for (i, k), v in targets.items() if v[3] > limit and (v[0] is None or v[0] != v[1])]
+        wide = [t for t, v in targets.items() if v[3] > limit and t not in few_values and (v[0] is None or v[0] != v[1])]
         if not wide:
             break
         aggs = []
@@ -155,6 +157,8 @@ def column_stats(
             d = max(delta, 4.0 / inside)
             new_lo = got[m][0] if q - d > 0 else lo
             new_hi = got[m][1] if q + d < 1 else hi
+            if (new_lo, new_hi) == (lo, hi):
+                few_values.add((i, k))
             targets[(i, k)] = [new_lo, new_hi, None, None]
     settle()
 
