@@ -85,8 +85,8 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per (label from stored centres, stored label)."""
     assigned = stored(_assigned(spark, data_dir), "assigned-segments")
     derived = S.label(assigned, S.risky_cluster_of(assigned)).withColumnRenamed("is_high_risk", "derived")
-    stored = read_customer_labels(spark, data_dir).withColumnRenamed("is_high_risk", "stored")
-    return derived.join(stored, "CustomerId", "left").groupBy("derived", "stored").agg(
+    labels = read_customer_labels(spark, data_dir).withColumnRenamed("is_high_risk", "stored")
+    return derived.join(labels, "CustomerId", "left").groupBy("derived", "stored").agg(
         F.count(F.lit(1)).alias("customers")
     )
 
