@@ -97,6 +97,18 @@ def test_join_of_empty_table_and_repeated_rows(spark):
     assert [(r["n_links"], r["component_id"]) for r in found] == [(3, 1)] * 4
 
 
+def test_one_row_of_every_component_stays_without_ids(spark):
+    # Made-up texts: near copies differ in their last word.
+    near = lambda name: [" ".join(f"{name}{i}" for i in range(40)) + end for end in ("", " x", " y")]
+    rows = [(None, "a text of its own without any id")]
+    rows += [(None, t) for t in near("p") + near("p")]
+    rows += [(i, t) for i, t in zip((None, 8, 7), near("q"))] + [(None, near("q")[2])]
+    rows += [(5, t) for t in near("r")]
+    kept = jaccard.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"][0], r["doc_id"] or 0) for r in kept) == [("a", 0), ("p", 0), ("q", 7), ("r", 5)]
+    assert {tuple(r) for r in kept} <= set(rows)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)]

@@ -245,8 +245,9 @@ def link_classes(docs: DataFrame, size: int, threshold: float) -> tuple[DataFram
     """Every document's class, and every class's links and component.
 
     The first table has ``doc_id``, ``n_shingles`` and ``class`` (null without
-    words); the second ``class``, ``lowest`` (its smallest ``doc_id``),
-    ``n_links`` and ``component_id``.
+    words); the second ``root`` (the same for all classes of a component),
+    ``class``, ``lowest`` (its smallest ``doc_id``), ``n_links`` and
+    ``component_id``.
     """
     limit = Fraction(threshold).limit_denominator(10_000)
     docs = docs.select("doc_id", "text")
@@ -285,7 +286,7 @@ def link_classes(docs: DataFrame, size: int, threshold: float) -> tuple[DataFram
     known = classes.join(counts, "class", "left").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     lowest = known.groupBy("root").agg(F.min("lowest").alias("component_id"))
     n_links = F.col("members") - 1 + F.coalesce("links", F.lit(0))
-    return facts, known.join(lowest, "root").select("class", "lowest", n_links.alias("n_links"), "component_id")
+    return facts, known.join(lowest, "root").select("root", "class", "lowest", n_links.alias("n_links"), "component_id")
 
 
 def join_similar(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -311,6 +312,7 @@ def join_similar(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> Data
 def drop_similar(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of every component: one with the smallest ``doc_id``.
 
+    A component whose rows all lack an id keeps one of them as well.
     Texts without words are no copies of each other; only rows that also share
     their id are reduced to one.
     """
@@ -320,12 +322,13 @@ def drop_similar(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> Data
     plain = {c: f"column_{i}" for i, c in enumerate(columns) if c not in ("doc_id", "text")}
     docs = docs.withColumnsRenamed(plain)
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema)
-    kept = classes.where(F.col("lowest").eqNullSafe(F.col("component_id"))).select(F.col("class").alias("key"), "lowest")
+    first = F.min(F.struct(F.col("lowest").isNull().alias("unnamed"), "lowest", "class")).alias("first")
+    kept = classes.groupBy("root").agg(first).select(F.col("first.class").alias("stays"), "first.lowest")
     named = docs.mapInArrow(_describe(size, docs.columns), f"{types}, n_shingles long, class long")
     return (
         named.withColumn("key", F.coalesce("class", F.xxhash64("doc_id", "text")))
-        .join(kept, "key", "left")
-        .where(F.col("class").isNull() | (F.col("lowest").eqNullSafe(F.col("doc_id")) & F.col("lowest").isNotNull()))
+        .join(kept, F.col("key") == F.col("stays"), "left")
+        .where(F.col("class").isNull() | (F.col("stays").isNotNull() & F.col("lowest").eqNullSafe(F.col("doc_id"))))
         .dropDuplicates(["key"])
         .select(*docs.columns)
         .toDF(*columns)
