@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -46,6 +47,22 @@ def test_shards_are_gapless_and_repeatable(spark, monkeypatch):
     assert sharding.shuffle_into_shards(docs.limit(0), 7).count() == 0
 
 
+def test_shards_are_written_with_their_texts(spark, tmp_path, monkeypatch):
+    tables = {}
+    write = sharding.written
+    monkeypatch.setattr(sharding, "written", lambda df, name, **how: tables.setdefault(name, write(df, name, **how)))
+    rows = [(i, f"text {i} é", "aa", "s", 0) for i in range(100)] + [(None, None, None, None, None)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = {r["doc_id"]: r for r in sharding.shard_documents(spark, str(tmp_path), 4).collect()}
+    shards = tables["shards"].collect()
+    assert Counter((r["doc_id"], r["text"], r["lang"], r["source"], r["n_chars"]) for r in shards) == Counter(rows)
+    for r in shards:
+        found, data = listed[r["doc_id"]], (r["text"] or "").encode()
+        assert (found["shard"], found["slot"]) == (r["shard"], r["slot"])
+        assert (found["size"], found["text_crc32"]) == (len(data) + 1, zlib.crc32(data))
+
+
 def plain_targets(sizes, weights, repeats=3):
     """Share by weight, cap, and share the excess again until nobody is above the cap."""
     target, full, left = {}, set(), float(sum(sizes.values()))

@@ -79,60 +79,56 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 7) -> Dat
     """
     spark = rows.sparkSession
     columns = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
-    total = rows.count()
-    n_blocks = max(1, min(MAX_BLOCKS, -(-total // BLOCK_ROWS)))
     content = [F.col(f"`{c}`") for c in columns]
-    keyed = rows.select(
-        F.struct(*content).alias("row"),
-        F.xxhash64(F.lit(seed), *content).alias("first"),
-        F.xxhash64(F.lit(seed + 1), *content).alias("second"),
-    ).withColumn("block", F.pmod(F.xxhash64("first"), F.lit(n_blocks)).cast("int"))
-
-    sizes = dict(keyed.groupBy("block").count().collect())
+    hashes = [F.xxhash64(F.lit(seed), *content).alias("first"), F.xxhash64(F.lit(seed + 1), *content).alias("second")]
+    # Sizes are counted on the hashes alone, so that counting exchanges no whole rows.
+    keys = written(rows.select(*hashes), "shard-keys")
+    n_blocks = max(1, min(MAX_BLOCKS, -(-keys.count() // BLOCK_ROWS)))
+    block = F.pmod(F.xxhash64("first"), F.lit(n_blocks)).cast("int")
+    sizes = dict(keys.groupBy(block).count().collect())
     matrix = communication_matrix([sizes.get(b, 0) for b in range(n_blocks)], shards, seed)
     ends = [(b, [int(x) for x in np.cumsum(sent)]) for b, sent in enumerate(matrix)]
     plan = F.broadcast(spark.createDataFrame(ends, "block int, ends array<bigint>"))
 
-    permuted = keyed.withColumn(
-        "place", F.row_number().over(Window.partitionBy("block").orderBy("first", "second", "row"))
-    )
-    dealt = permuted.join(plan, "block").select(
-        "row",
-        "second",
-        F.size(F.filter("ends", lambda end: end < F.col("place"))).alias("shard"),
-        # Ranges of the second hash, each of about one block's rows.
-        F.pmod(F.shiftright("second", 40), F.lit(max(1, -(-n_blocks // shards)))).cast("int").alias("range"),
-    )
+    def deal(keyed: DataFrame, *order: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("block").orderBy("first", "second", *order))
+        return keyed.withColumn("block", block).withColumn("place", place).join(plan, "block").select(
+            *order,
+            "second",
+            F.size(F.filter("ends", lambda end: end < F.col("place"))).alias("shard"),
+            # Ranges of the second hash, each of about one block's rows.
+            F.pmod(F.shiftright("second", 40), F.lit(max(1, -(-n_blocks // shards)))).cast("int").alias("range"),
+        )
+
     at_range = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     before = (
-        dealt.groupBy("shard", "range")
+        deal(keys)
+        .groupBy("shard", "range")
         .agg(F.count(F.lit(1)).alias("n"))
         .select("shard", "range", F.coalesce(F.sum("n").over(at_range), F.lit(0)).alias("before"))
     )
     in_range = F.row_number().over(Window.partitionBy("shard", "range").orderBy("second", "row"))
     return (
-        dealt.withColumn("place", in_range)
+        deal(rows.select(F.struct(*content).alias("row"), *hashes), "row")
+        .withColumn("place", in_range)
         .join(F.broadcast(before), ["shard", "range"])
         .select("row.*", "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
     )
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """Where each document goes when the corpus is shuffled into ``shards`` shards.
+    """Shuffle the corpus into ``shards`` shards, write them, and list what each one holds.
 
     ``size`` is the text's UTF-8 bytes plus one, ``text_crc32`` its checksum
     (a null text counts as empty).  ``law`` says what is balanced: row counts.
     """
+    dealt = shuffle_into_shards(read_documents(spark, data_dir), shards)
+    sharded = written(dealt, "shards", compression="zstd", folders="shard")
     text = F.coalesce(F.col("text"), F.lit(""))
-    facts = read_documents(spark, data_dir).select(
+    return sharded.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(written(facts, "shard-facts"), shards).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
