@@ -107,6 +107,36 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert mixing.queue_documents(docs.limit(0)).count() == 0 and mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_interleaves_sources_and_repeats(spark):
+    rows = [(i, f"{i} " * 10, "ab"[i % 2]) for i in range(400)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    sent = Counter()
+    for r in mixed:
+        sent[r["source"]] += 1
+        assert abs(2 * sent["a"] - sent["b"]) <= 2
+    # Source b is sent once as a whole before any of its documents comes again.
+    again = [r["doc_id"] for r in mixed if r["source"] == "b"]
+    assert len(set(again[:200])) == 200 and len(again) > 260
+
+
+def test_listed_words_are_those_of_the_written_mix(spark, tmp_path, monkeypatch):
+    tables = {}
+    write = mixing.written
+    monkeypatch.setattr(mixing, "written", lambda df, name, **how: tables.setdefault(name, write(df, name, **how)))
+    rows = [(i, "w " * (i % 7), "aab"[i % 3], "aa", 0) for i in range(300)] + [(None, None, None, None, None)]
+    rows += [rows[5]] * 3 + [(None, "no id", None, None, None)]
+    schema = "doc_id long, text string, source string, lang string, n_chars long"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = mixing.mix_documents(spark, str(tmp_path)).collect()
+    words = Counter()
+    for r in tables["mix"].collect():
+        words[r["doc_id"]] += len(r["text"].split())
+    taken = Counter()
+    for r in listed:
+        taken[r["doc_id"]] += r["taken"]
+    assert len(listed) == len(rows) and +taken == words and words
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     rng = random.Random(4)
     words = {"aa": [f"the{i}ing" for i in range(300)], "bb": [f"où{i}é" for i in range(300)]}

@@ -70,7 +70,8 @@ def queue_documents(docs: DataFrame, max_repeats: int = 3, seed: int = 11) -> Da
     seeded hash that shuffles the queue alike in every run.  ``size`` counts
     the words of one row; documents without words are never taken, a null
     source is a source of its own, and an empty table gives no entries.
-    ``copies`` runs from 0 to ``max_repeats``.
+    ``copies`` runs from 0 to ``max_repeats``; ``sent`` is the number of words
+    that the source has sent once the entry is through for the first time.
     """
     entries = written(
         docs.select("doc_id", "source", word_count("text").alias("size"), _text_hash(seed).alias("order"))
@@ -85,17 +86,32 @@ def queue_documents(docs: DataFrame, max_repeats: int = 3, seed: int = 11) -> Da
     queued = _queue(entries, shares, ranges)
     last = _last_finish(queued, budget, max_repeats, ranges) if budget else 0.0
     taken = sum(F.when((F.col("size") > 0) & (_finish(turn) <= F.lit(last)), 1).otherwise(0) for turn in range(max_repeats))
-    return queued.select("doc_id", "source", "order", "rows", "size", "source_size", "target", taken.alias("copies"))
+    return queued.select("doc_id", "source", "order", "rows", "size", "source_size", "sent", "target", taken.alias("copies"))
 
 
-def mix_sources(docs: DataFrame, max_repeats: int = 3, seed: int = 11) -> DataFrame:
-    """The mixed corpus: every row of ``docs`` as often as the mix takes it."""
-    taken = queue_documents(docs, max_repeats, seed).where("copies > 0").select(
-        F.col("doc_id").alias("d"), F.col("source").alias("s"), F.col("order").alias("o"), "copies"
+def interleave(docs: DataFrame, queue: DataFrame, seed: int = 11) -> DataFrame:
+    """Every copy in the mix as ``row``, with its ``order`` and ``finish`` time, sorted by the latter.
+
+    ``queue`` is what ``queue_documents`` gives for ``docs`` and ``seed``.
+    """
+    taken = queue.where("copies > 0").select(
+        F.col("doc_id").alias("d"), F.col("source").alias("s"), F.col("order").alias("o"), "copies", "sent", "source_size", "target"
     )
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _text_hash(seed).alias("order"))
     same = F.col("row.doc_id").eqNullSafe(F.col("d")) & F.col("row.source").eqNullSafe(F.col("s")) & (F.col("order") == F.col("o"))
-    return rows.join(taken, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    turns = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("turn")
+    return (
+        rows.join(taken, same)
+        .select("row", "order", "sent", "source_size", "target", turns)
+        .select("row", "order", _finish(F.col("turn")).alias("finish"))
+        .repartitionByRange("finish", "order")
+        .sortWithinPartitions("finish", "order")
+    )
+
+
+def mix_sources(docs: DataFrame, max_repeats: int = 3, seed: int = 11) -> DataFrame:
+    """The mixed corpus in its order: every row of ``docs`` as often as the mix takes it."""
+    return interleave(docs, queue_documents(docs, max_repeats, seed), seed).select("row.*")
 
 
 def _text_hash(seed: int) -> Column:
@@ -151,13 +167,19 @@ def _last_finish(queued: DataFrame, budget: int, max_repeats: int, ranges: int)
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix of all documents takes from each, next to its source's target."""
-    entries = queue_documents(read_documents(spark, data_dir))
-    return entries.select(
+    """Write the mix of all documents; list the words it holds of each, next to its source's target."""
+    docs = read_documents(spark, data_dir)
+    queue = written(queue_documents(docs), "mix-queue")
+    mix = written(interleave(docs, queue).select("row.*", "order", "finish"), "mix", compression="zstd")
+    held = mix.groupBy(F.col("doc_id").alias("d"), F.col("source").alias("s"), F.col("order").alias("o")).agg(
+        F.sum(word_count("text")).alias("held")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("d")) & F.col("source").eqNullSafe(F.col("s")) & (F.col("order") == F.col("o"))
+    return queue.join(held, same, "left").select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.col("copies")).cast("long").alias("taken"),
+        F.coalesce(F.col("held") / F.col("rows"), F.lit(0)).cast("long").alias("taken"),
         F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("row"),
     ).drop("row")
