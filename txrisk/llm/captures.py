@@ -23,6 +23,8 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import lru_cache
+from itertools import islice
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -189,34 +191,56 @@ def list_captures(spark: SparkSession, folder: str) -> DataFrame:
     return files.repartition(n, "file").mapInArrow(_list_files, _CAPTURE)
 
 
+def _url_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = {url_key(url) for url in batch.column("url").to_pylist()}
+        yield pa.RecordBatch.from_arrays([pa.array(list(keys), pa.string())], ["key"])
+
+
 def find_captures(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame:
     """Captures of the given URLs (column ``url``), by binary search in the index.
 
     The first keys of the index files, one per writing task, go to every
-    task; everything else is read by range where a URL needs it.
+    task; everything else is read by range where a URL needs it.  URLs with
+    the same key are looked up once.  Keys are searched in order, so that
+    neighbours find their directory and block already unpacked.
     """
     files = [row.asDict() for row in spark.read.parquet(f"{folder}/index").orderBy("first_key").collect()]
     first_keys = [file["first_key"] for file in files]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = RangeReader()
-        for batch in batches:
-            found = []
-            for url in sorted(set(batch.column("url").to_pylist()), key=url_key):
-                key = url_key(url)
-                # Captures of one key may begin at the end of the file or block before.
-                for file in files[max(0, bisect_left(first_keys, key) - 1) : bisect_right(first_keys, key)]:
-                    directory = _directory(reader, file)
-                    starts = [entry[0] for entry in directory]
-                    for entry in directory[max(0, bisect_left(starts, key) - 1) : bisect_right(starts, key)]:
-                        lines = _block(reader, file["file"], entry)
-                        keys = [line[0] for line in lines]
-                        found += lines[bisect_left(keys, key) : bisect_right(keys, key)]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), _schema())], schema=_schema())
+
+        @lru_cache(maxsize=2)
+        def directory(file: int) -> tuple[list, list]:
+            entries = _directory(reader, files[file])
+            return entries, [entry[0] for entry in entries]
+
+        @lru_cache(maxsize=2)
+        def block(file: int, number: int) -> tuple[list, list]:
+            lines = _block(reader, files[file]["file"], directory(file)[0][number])
+            return lines, [line[0] for line in lines]
+
+        def near(starts: list, key: str) -> range:
+            """Captures of one key may begin at the end of the file or block before."""
+            return range(max(0, bisect_left(starts, key) - 1), bisect_right(starts, key))
+
+        def captures() -> Iterator[list]:
+            for batch in batches:
+                for key in batch.column("key").to_pylist():
+                    for file in near(first_keys, key):
+                        for number in near(directory(file)[1], key):
+                            lines, keys = block(file, number)
+                            yield from lines[bisect_left(keys, key) : bisect_right(keys, key)]
+
+        found = captures()
+        while lines := list(islice(found, BLOCK_LINES)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*lines), _schema())], schema=_schema())
         reader.close()
 
-    return urls.select("url").distinct().mapInArrow(search, _CAPTURE)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = urls.select("url").mapInArrow(_url_keys, "key string").distinct()
+    return keys.repartitionByRange(n, "key").sortWithinPartitions("key").mapInArrow(search, _CAPTURE)
 
 
 def _page(name: str | None) -> int | None:
@@ -271,7 +295,8 @@ def read_captures(captures: DataFrame) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, then list the records as the archive holds them."""
+    """Archive every page, then look its URL up and list the records found."""
     folder = scratch_path(spark, "warc")
-    write_captures(read_table(spark, data_dir, "pages"), folder)
-    return read_captures(list_captures(spark, folder)).drop("payload")
+    pages = read_table(spark, data_dir, "pages")
+    write_captures(pages, folder)
+    return read_captures(find_captures(spark, folder, pages)).drop("payload")
