@@ -169,6 +169,19 @@ def test_benchmark_passages_are_found_at_any_place(spark):
     assert decontamination.find_benchmark_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_similarity_does_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    rng = random.Random(8)
+    stem = rng.choices(WORDS, k=20)
+    items = [" ".join(stem + rng.choices(WORDS, k=20)) for _ in range(12)]
+    texts = [" ".join(w if k != 30 else "changed" for k, w in enumerate(t.split())) for t in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    find = lambda: {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontamination.find_benchmark_passages(docs, bench, 0.5).collect()}
+    once = find()
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 3)
+    assert len(once) >= 12 and find() == pytest.approx(once)
+
+
 def test_fingerprint_index_misses_nothing_within_the_radius():
     rng = np.random.default_rng(6)
     prints = rng.integers(0, 2**63, 50, dtype=np.uint64)

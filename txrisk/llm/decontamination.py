@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -94,18 +95,31 @@ class ItemIndex:
         return pairs // len(self.prints), pairs % len(self.prints)
 
 
+class Holders(NamedTuple):
+    """Shingles that several items of the whole benchmark hold, how many do, and the number of items."""
+
+    shingles: np.ndarray
+    counts: np.ndarray
+    items: int
+
+
 class Benchmark:
-    """Items prepared for matching: word hashes, shingle weights, fingerprint indexes."""
+    """Items prepared for matching: word hashes, shingle weights, fingerprint indexes.
+
+    Weights come from the whole benchmark, of which ``texts`` may be a part.
+    """
 
-    def __init__(self, texts: list[str], shingle: int):
+    def __init__(self, texts: list[str], shingle: int, holders: Holders):
         self.shingle = shingle
         hashes, ranges = word_hashes(*text_buffer(pa.array(texts, pa.string())))
         self.words = [hashes[a:b] for a, b in zip(ranges[:-1], ranges[1:])]
         self.shingles = [np.unique(shingle_hashes(w, shingle)) for w in self.words]
-        self.known, holders = np.unique(np.concatenate([*self.shingles, hashes[:0]]), return_counts=True)
+        self.known = np.unique(np.concatenate([*self.shingles, holders.shingles]))
+        counts = np.ones(len(self.known), dtype=np.int64)
+        counts[np.searchsorted(self.known, holders.shingles)] = holders.counts
         # A shingle that many items share says less about any of them.
-        self.weights = np.log1p(len(texts) / np.maximum(holders, 1))
-        self.usual = math.log1p(len(texts))
+        self.weights = np.log1p(holders.items / counts)
+        self.usual = math.log1p(holders.items)
         sizes = np.array([window_size(len(w)) for w in self.words])
         self.longest = int(sizes.max(initial=0))
         self.by_size = {}
@@ -194,9 +208,9 @@ def _found(bench: Benchmark, texts: pa.Array, threshold: float) -> list[tuple]:
     return found
 
 
-def _search(items: list[tuple[int, str]], shingle: int, threshold: float):
+def _search(items: list[tuple[int, str]], holders: Holders, shingle: int, threshold: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bench = Benchmark([text for _, text in items], shingle)
+        bench = Benchmark([text for _, text in items], shingle, holders)
         for batch in batches:
             if rows := _found(bench, batch.column("text"), threshold):
                 at, item, score, first, n = zip(*rows)
@@ -209,9 +223,9 @@ def _search(items: list[tuple[int, str]], shingle: int, threshold: float):
     return search
 
 
-def _clean(items: list[tuple[int, str]], shingle: int, threshold: float):
+def _clean(items: list[tuple[int, str]], holders: Holders, shingle: int, threshold: float):
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bench = Benchmark([text for _, text in items], shingle)
+        bench = Benchmark([text for _, text in items], shingle, holders)
         for batch in batches:
             keep = np.ones(batch.num_rows, dtype=bool)
             keep[[row[0] for row in _found(bench, batch.column("text"), threshold)]] = False
@@ -220,13 +234,30 @@ def _clean(items: list[tuple[int, str]], shingle: int, threshold: float):
     return clean
 
 
-def _item_passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's distinct items, at most about ``ITEMS_PER_PASS`` at a time."""
+def _item_shingles(shingle: int):
+    """The distinct shingles of every item."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, ranges = word_hashes(*text_buffer(batch.column("text")))
+            own = [np.unique(shingle_hashes(words[a:b], shingle)) for a, b in zip(ranges[:-1], ranges[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*own, words[:0]]).view(np.int64))], ["shingle"])
+
+    return shingles
+
+
+def _item_passes(benchmark: DataFrame, shingle: int) -> Iterator[tuple[list[tuple[int, str]], Holders]]:
+    """The benchmark's distinct items, at most about ``ITEMS_PER_PASS`` at a time, with the holders over all."""
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    total = items.count()
+    passes = max(1, -(-total // ITEMS_PER_PASS))
+    # A shingle of a single item has the usual weight and need not be listed.
+    counts = items.select("text").mapInArrow(_item_shingles(shingle), "shingle long").groupBy("shingle").count()
+    shared = counts.where("count > 1").toArrow()
+    holders = Holders(shared["shingle"].to_numpy().view(np.uint64), shared["count"].to_numpy(), total)
     for k in range(passes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
-        yield sorted((tuple(row) for row in share.collect()), key=lambda row: (row[0] is not None, row))
+        yield sorted((tuple(row) for row in share.collect()), key=lambda row: (row[0] is not None, row)), holders
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -243,14 +274,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id long, similarity double, first_word long, n_words long"
     texts = docs.select("doc_id", "text")
-    parts = [texts.mapInArrow(_search(items, shingle, threshold), schema) for items in _item_passes(benchmark)]
+    parts = [texts.mapInArrow(_search(*part, shingle, threshold), schema) for part in _item_passes(benchmark, shingle)]
     return reduce(DataFrame.unionByName, parts)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item; nothing is shuffled."""
-    for items in _item_passes(benchmark):
-        docs = docs.mapInArrow(_clean(items, shingle, threshold), docs.schema)
+    for part in _item_passes(benchmark, shingle):
+        docs = docs.mapInArrow(_clean(*part, shingle, threshold), docs.schema)
     return docs
 
 
