@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions import ntz_literal
 from txrisk.operators import encoding as E
+from txrisk.operators.history import history_before_arrival
 from txrisk.session import case_sensitive, scratch_path, stored
 from txrisk.sources import read_customer_labels, read_transactions, write_csv
 
@@ -119,6 +120,11 @@ def encode_with_fitted_stats(
     return apply_rows.select("TransactionId", "ingested_at", stats.features_array().alias("features"))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every delivery, its customer's history from before it arrived: features without future data."""
+    return history_before_arrival(read_transactions(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs above return.  The encoding is
 # spelled out in long form: one row per (transaction row, encoded feature).
@@ -196,3 +202,20 @@ FROM e JOIN (
   SELECT g.rid, list(coalesce(enc.val, 0.0) ORDER BY g.position) AS features
   FROM grid g LEFT JOIN enc ON enc.rid = g.rid AND enc.name = g.name GROUP BY g.rid) f USING (rid)
 """
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (TransactionId, ingested_at) * FROM ({PARSED_TX_SQL}))
+SELECT TransactionId, ingested_at, CustomerId,
+       count(*) OVER past AS past_count, coalesce(sum(Amount) OVER past, 0) AS past_total, avg(Amount) OVER past AS past_avg,
+       coalesce(stddev_samp(Amount) OVER past, 0) AS past_std,
+       CAST(coalesce(sum(CAST(FraudResult = 1 AS INT)) OVER past, 0) AS BIGINT) AS past_fraud,
+       count(*) OVER recent AS count_30d, coalesce(sum(Amount) OVER recent, 0) AS total_30d,
+       CAST(floor(date_diff('microsecond', max(ingested_at) OVER past, ingested_at) / 1000000) AS BIGINT) AS seconds_since_last
+FROM d WHERE CustomerId IS NOT NULL
+WINDOW past AS (PARTITION BY CustomerId ORDER BY ingested_at
+                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       recent AS (PARTITION BY CustomerId ORDER BY ingested_at
+                  RANGE BETWEEN INTERVAL 720 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+UNION ALL
+SELECT TransactionId, ingested_at, CustomerId, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM d WHERE CustomerId IS NULL
+"""
