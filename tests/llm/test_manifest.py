@@ -73,10 +73,14 @@ CASES = {
 
 @pytest.mark.parametrize("levels", [2, 12])
 @pytest.mark.parametrize("case", CASES)
-def test_every_row_is_checked_against_the_root(spark, tmp_path, case, levels):
+def test_every_row_is_checked_against_the_root(spark, case, levels):
     rows = CASES[case]
-    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    got = sorted(map(tuple, manifest.check_documents(spark, str(tmp_path), levels).collect()), key=repr)
+    # Some rows are altered for the test.
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    before, after = ([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars") + more, F.col("text")] for more in (0, 1))
+    found = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, manifest.row_digest(after))
+    checked = manifest.check_rows(docs, "doc_id", "lang", manifest.row_digest(before), found, levels)
+    got = sorted(map(tuple, checked.collect()), key=repr)
     assert got == sorted(plain(rows), key=repr)
 
 

@@ -38,8 +38,10 @@ TEXT_BYTES = 1 << 21
 END_ID = 0
 
 # The tokenizer's own splitting never joins these chunks: white space belongs
-# to the next word only if it is a single blank.
-_CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+# to the next word only if it is a single blank.  Python alone also counts the
+# separators U+001C to U+001F as white space.
+_WORD, _BLANK = r"(?:\S|[\x1c-\x1f])", r"[^\S\x1c-\x1f]"
+_CHUNK = re.compile(rf" ?{_WORD}+|{_BLANK}+(?!{_WORD})|{_BLANK}+")
 
 
 class ChunkTokenizer:
