@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import os
 import random
+import statistics
 import tempfile
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txrisk.operators import sampling as S
-from txrisk.operators.quantiles import column_stats
+from txrisk.operators.quantiles import column_stats, weighted_stats
 from txrisk.operators.skew import expand_counts, salted_join
 from txrisk.sources import TRANSACTION_SCHEMA, read_csv, write_csv
 
@@ -105,3 +106,17 @@ def test_csv_round_trip_keeps_odd_text(spark):
     want = df.select(*[F.nanvl(c, F.lit(None).cast("double")).alias(c) if c in ("Amount", "Value") else F.col(c) for c in df.columns])
     key = lambda r: r["TransactionId"]
     assert sorted(back.collect(), key=key) == sorted(want.collect(), key=key)
+
+
+@pytest.mark.parametrize("limit", [5, 1_000_000])
+def test_weighted_medians_equal_those_of_repeated_rows(spark, limit):
+    rng = random.Random(8)
+    rows = [(rng.choice([None, float("nan"), 1.0, rng.gauss(0, 9), float(rng.randrange(9))]), rng.choice([1, 2, 400]), None) for _ in range(600)]
+    df = spark.createDataFrame(rows, "x double, n int, nothing double")
+    got = weighted_stats(df, ["x", "nothing"], "n", limit=limit)
+    values = [x for x, n, _ in rows if x is not None and x == x for _ in range(n)]
+    assert got["x"]["n"] == len(values)
+    assert got["x"]["q"][0.5] == statistics.median(values)
+    assert got["x"]["mean"] == pytest.approx(statistics.fmean(values))
+    assert got["x"]["var_pop"] == pytest.approx(statistics.pvariance(values))
+    assert got["nothing"] == {"n": 0, "mean": None, "var_pop": None, "q": {0.5: None}}

@@ -53,6 +53,15 @@ def test_logistic_weights_match_newton(spark, small_dir):
         assert abs(got - want) <= max(1e-4, 1e-3 * abs(want)), (name, got, want)
 
 
+def test_many_features_reach_the_same_optimum(spark, small_dir, monkeypatch):
+    rows, stats = Fe.labelled_feature_rows(spark, small_dir)
+    train = T.training_frame(rows, stats)
+    newton, _ = T.fit_logistic(train)
+    monkeypatch.setattr(T, "NEWTON_FEATURES", 1)
+    gradual, _ = T.fit_logistic(train)
+    assert np.allclose(newton.coefficients, gradual.coefficients, atol=1e-4)
+
+
 def test_saved_model_scores_the_same_after_reload(spark, small_dir):
     rows, stats = Fe.labelled_feature_rows(spark, small_dir)
     model, _ = T.fit_logistic(T.training_frame(rows, stats))

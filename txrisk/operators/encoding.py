@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegralType
 
 from txrisk.functions import event_time, nan_to_null
 from txrisk.operators import customers as C
-from txrisk.operators.quantiles import column_stats
+from txrisk.operators.quantiles import column_stats, weighted_stats
 from txrisk.operators.skew import heavy_keys, salted_join
 from txrisk.session import stored
 
@@ -43,6 +43,16 @@ NUMERIC_FEATURES = [
 CATEGORICAL_FEATURES = ["CurrencyCode", "ProviderId", "ProductCategory", "ChannelId", "PricingStrategy"]
 
 
+CUSTOMER_FEATURES = ["total_amount", "avg_amount", "std_amount", "transaction_count"]
+ROW_FEATURES = [c for c in NUMERIC_FEATURES if c not in CUSTOMER_FEATURES]
+
+
+def prepared_rows(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Transactions with time parts, and the stored aggregates of their customers."""
+    base = C.clean_amounts(tx).withColumn("event_time", event_time("TransactionStartTime"))
+    return base.select("*", *C.time_parts("event_time")), stored(C.customer_aggregates(base), "customer-aggregates")
+
+
 def feature_frame(tx: DataFrame, labels: DataFrame | None = None, how: str = "left") -> DataFrame:
     """Transactions with time parts and whole-table customer aggregates.
 
@@ -51,13 +61,15 @@ def feature_frame(tx: DataFrame, labels: DataFrame | None = None, how: str = "le
     only rows whose customer has a label.  NaN amounts become null; other
     columns pass through.
     """
-    base = C.clean_amounts(tx).withColumn("event_time", event_time("TransactionStartTime"))
-    aggs = stored(C.customer_aggregates(base), "customer-aggregates")
+    return join_customers(*prepared_rows(tx), labels, how)
+
+
+def join_customers(rows: DataFrame, aggs: DataFrame, labels: DataFrame | None = None, how: str = "left") -> DataFrame:
+    """Bring the customer aggregates, and labels if given, to the rows (see :func:`feature_frame`)."""
     hot = heavy_keys(aggs, "CustomerId", "transaction_count")
     per_customer = aggs
     if labels is not None:
         per_customer = aggs.join(labels.select("CustomerId", "is_high_risk"), "CustomerId", how)
-    rows = base.select("*", *C.time_parts("event_time"))
     return salted_join(rows, per_customer, "CustomerId", how=how, hot=hot)
 
 
@@ -158,21 +170,20 @@ def fit_numeric(frame: DataFrame, features: Sequence[str]) -> list[NumericStat]:
     pass over the rows.
     """
     stats = column_stats(frame, features, (0.5,))
-    out = []
-    for c in features:
-        s = stats[c]
-        total, n1 = s["rows"], s["n"]
-        med = s["q"][0.5]
-        ns = NumericStat(c, None if med is None else float(med), int(total - n1))
-        if med is not None:
-            n0 = total - n1
-            delta = float(med) - float(s["mean"])
-            mean = float(s["mean"]) + delta * n0 / total
-            m2 = float(s["var_pop"]) * n1 + delta * delta * n1 * n0 / total
-            std = (m2 / total) ** 0.5
-            ns.mean, ns.scale = mean, (std if std != 0 else 1.0)
-        out.append(ns)
-    return out
+    return [_filled(c, stats[c], stats[c]["rows"]) for c in features]
+
+
+def _filled(feature: str, s: dict, total: int) -> NumericStat:
+    """Statistics of a feature over ``total`` rows once the missing ones hold the median."""
+    n1, med = s["n"], s["q"][0.5]
+    ns = NumericStat(feature, None if med is None else float(med), int(total - n1))
+    if med is not None:
+        n0 = total - n1
+        delta = float(med) - float(s["mean"])
+        m2 = float(s["var_pop"]) * n1 + delta * delta * n1 * n0 / total
+        std = (m2 / total) ** 0.5
+        ns.mean, ns.scale = float(s["mean"]) + delta * n0 / total, (std if std != 0 else 1.0)
+    return ns
 
 
 def fit_categorical(frame: DataFrame, features: Sequence[str]) -> list[CategoricalStat]:
@@ -224,6 +235,25 @@ def fit_encoder(frame: DataFrame) -> EncoderStats:
         slim.unpersist()
 
 
+def fit_transactions(rows: DataFrame, aggs: DataFrame) -> EncoderStats:
+    """The statistics of :func:`fit_encoder` from :func:`prepared_rows`, without joining them.
+
+    A customer's features are the same in each of its transactions, so their
+    statistics come from the customers, weighted by their transactions.
+    """
+    slim = rows.select(*ROW_FEATURES, *CATEGORICAL_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numeric = {s.feature: s for s in fit_numeric(slim, ROW_FEATURES)}
+        categorical = fit_categorical(slim, CATEGORICAL_FEATURES)
+        total = slim.count()
+    finally:
+        slim.unpersist()
+    # The transactions are counted under another name, as their number is a feature too.
+    customers = weighted_stats(aggs.withColumn("rows", F.col("transaction_count")), CUSTOMER_FEATURES, "rows")
+    numeric |= {c: _filled(c, s, total) for c, s in customers.items()}
+    return EncoderStats([numeric[c] for c in NUMERIC_FEATURES], categorical)
+
+
 class _EncoderParams(Params):
     statsJson = Param(
         Params._dummy(), "statsJson", "fitted encoder statistics as JSON", TypeConverters.toString

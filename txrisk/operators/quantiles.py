@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from typing import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions import nan_to_null
@@ -49,14 +49,20 @@ def column_stats(
     probs: Iterable[float] = (0.25, 0.5, 0.75),
     limit: int = DEFAULT_LIMIT,
     accuracy: int = DEFAULT_ACCURACY,
+    interpolate: bool = True,
 ) -> dict:
-    """Count, min, max and exact interpolated quantiles of numeric columns.
+    """Count, min, max and exact quantiles of numeric columns.
+
+    Quantiles interpolate linearly; without ``interpolate`` each is the least
+    value that has at least its share of all values at or below it (give
+    probabilities as fractions to keep that exact).
 
     NaN counts as null.  Returns ``{column: {"n", "min", "max", "mean",
     "var_pop", "rows", "q": {p: v}}}`` (``rows`` counts all rows, ``n`` the
     values) with ``None`` statistics for a column without values.
     """
     probs = list(probs)
+    position = (lambda p, n: p * (n - 1)) if interpolate else (lambda p, n: max(math.ceil(p * n) - 1, 0))
     names = [f"__q{i}" for i in range(len(columns))]
     data = df.select(
         *[nan_to_null(F.col(c).cast("double")).alias(n) for c, n in zip(columns, names)]
@@ -82,7 +88,7 @@ def column_stats(
         for i in big:
             guesses = []
             for p in probs:
-                guesses += [max(0.0, p - delta), min(1.0, p + delta)]
+                guesses += [max(0.0, float(p) - delta), min(1.0, float(p) + delta)]
             aggs.append(F.percentile_approx(names[i], guesses, accuracy))
         got = data.agg(*aggs).first()
         approx = {i: got[m] for m, i in enumerate(big)}
@@ -93,7 +99,7 @@ def column_stats(
         if not cnt:
             continue
         for j, p in enumerate(probs):
-            pos = p * (cnt - 1)
+            pos = position(p, cnt)
             for k in {math.floor(pos), math.ceil(pos)}:
                 if (i, k) in targets:
                     continue
@@ -169,14 +175,64 @@ def column_stats(
             if not cnt:
                 stats[c]["q"][p] = None
                 continue
-            pos = p * (cnt - 1)
+            pos = position(p, cnt)
             lo_k, hi_k = math.floor(pos), math.ceil(pos)
             a, b = values[(i, lo_k)], values[(i, hi_k)]
             stats[c]["q"][p] = a + (b - a) * (pos - lo_k) if lo_k != hi_k else a
     return stats
 
 
-def _select(data: DataFrame, names: Sequence[str], targets: dict) -> dict:
+def weighted_stats(df: DataFrame, columns: Sequence[str], weight: str, limit: int = DEFAULT_LIMIT) -> dict:
+    """Exact medians and moments of columns whose rows stand for ``weight`` equal rows each.
+
+    The result is that of :func:`column_stats` for the median over the
+    repeated rows (without ``rows``, ``min`` and ``max``), which never exist.
+    A column with more than ``limit`` values is first narrowed to the part that
+    holds the middle, by summing the weights between sketched cuts.
+    """
+    names = [f"__q{i}" for i in range(len(columns))]
+    w = F.col("__w")
+    data = df.select(F.col(weight).alias("__w"), *[nan_to_null(F.col(c).cast("double")).alias(n) for c, n in zip(columns, names)])
+    first = data.agg(*[a for n in names for a in (F.sum(F.when(F.col(n).isNotNull(), w)), F.sum(F.col(n) * w), F.count(n))]).first()
+    sums = [(first[3 * i] or 0, first[3 * i + 1], first[3 * i + 2]) for i in range(len(names))]
+    means = [total / n if n else None for n, total, _ in sums]
+    spread = data.agg(*[F.sum((F.col(n) - F.lit(m)) ** 2 * w) for n, m in zip(names, means)]).first()
+    targets = {}
+    for i, (n, _, values) in enumerate(sums):
+        if n:
+            ranks = {(n - 1) // 2, n // 2}
+            part = _middle(data, names[i], ranks, n, values, limit)
+            targets |= {(i, k): part for k in ranks}
+    picked = _select(data, names, targets, F.sum("__w")) if targets else {}
+    out = {}
+    for i, c in enumerate(columns):
+        n = sums[i][0]
+        median = (picked[i, (n - 1) // 2] + picked[i, n // 2]) / 2 if n else None
+        out[c] = {"n": n, "mean": means[i], "var_pop": spread[i] / n if n else None, "q": {0.5: median}}
+    return out
+
+
+def _middle(data: DataFrame, name: str, ranks: set, n: int, values: int, limit: int) -> list:
+    """``[lo, hi, below, inside]``: a part of the column that holds ``ranks``, and the weights below and in it."""
+    part, x = [None, None, 0, n], F.col(name)
+    while values > limit and (part[0] is None or part[0] != part[1]):
+        inner = data.where(_bracket_cond(x, *part[:2]))
+        cuts = inner.agg(F.percentile_approx(x, [i / 256 for i in range(1, 256)], DEFAULT_ACCURACY)).first()[0]
+        slot = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut < x))
+        slots = inner.groupBy(slot.alias("slot")).agg(F.min(x), F.max(x), F.sum("__w"), F.count(x)).orderBy("slot").collect()
+        below, kept = part[2], []
+        for _, lo, hi, weight, count in slots:
+            if any(below <= k < below + weight for k in ranks):
+                kept.append((lo, hi, below, weight, count))
+            below += weight
+        found = [kept[0][0], kept[-1][1], kept[0][2], kept[-1][2] + kept[-1][3] - kept[0][2]]
+        if found == part:
+            break
+        part, values = found, sum(k[4] for k in kept)
+    return part
+
+
+def _select(data: DataFrame, names: Sequence[str], targets: dict, size: Column | None = None) -> dict:
     """Exact k-th smallest value for every target, inside its bracket.
 
     Targets sharing a column and bracket share one ranking: the bracket's
@@ -191,10 +247,8 @@ def _select(data: DataFrame, names: Sequence[str], targets: dict) -> dict:
         F.when(_bracket_cond(F.col(names[i]), lo, hi), F.struct(F.lit(bid).alias("bid"), F.col(names[i]).alias("x")))
         for (i, lo, hi), bid in brackets.items()
     ]
-    exploded = data.select(F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("s"))
-    counts = exploded.groupBy(F.col("s.bid").alias("bid"), F.col("s.x").alias("x")).agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
+    exploded = data.select("*", F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("s"))
+    counts = exploded.groupBy(F.col("s.bid").alias("bid"), F.col("s.x").alias("x")).agg((F.count(F.lit(1)) if size is None else size).alias("cnt"))
     w = Window.partitionBy("bid").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
     ranked = counts.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
     keys = list(targets)

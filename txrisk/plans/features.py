@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions import ntz_literal
+from txrisk.operators import divergence as D
 from txrisk.operators import encoding as E
 from txrisk.operators.history import history_before_arrival
 from txrisk.session import case_sensitive, scratch_path, stored
@@ -18,8 +19,8 @@ DEFAULT_CUTOFF = _dt.datetime(2026, 1, 1)
 
 def fitted_encoder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, E.EncoderStats]:
     """Feature rows of the whole transaction table and statistics fitted on them."""
-    frame = E.feature_frame(read_transactions(spark, data_dir))
-    return frame, E.fit_encoder(frame)
+    rows, aggs = E.prepared_rows(read_transactions(spark, data_dir))
+    return E.join_customers(rows, aggs), E.fit_transactions(rows, aggs)
 
 
 def fit_median_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +41,8 @@ def fit_mode_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and scale (population std, 1 if 0) of each median-filled numeric."""
-    frame = E.feature_frame(read_transactions(spark, data_dir)).select(*E.NUMERIC_FEATURES)
-    nums = E.fit_numeric(stored(frame, "numeric-features"), E.NUMERIC_FEATURES)
-    rows = [(s.feature, s.mean, s.scale) for s in nums if s.median is not None]
+    _, stats = fitted_encoder(spark, data_dir)
+    rows = [(s.feature, s.mean, s.scale) for s in stats.kept_numeric]
     return spark.createDataFrame(rows, "feature string, mean double, scale double")
 
 
@@ -75,9 +75,9 @@ def labelled_feature_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     Statistics are fitted over every transaction row, then only rows whose
     customer has a stored label are kept (never given a default label).
     """
-    frame = E.feature_frame(read_transactions(spark, data_dir), read_customer_labels(spark, data_dir))
-    stats = E.fit_encoder(frame)
-    return frame.where(F.col("is_high_risk").isNotNull()), stats
+    rows, aggs = E.prepared_rows(read_transactions(spark, data_dir))
+    labelled = E.join_customers(rows, aggs, read_customer_labels(spark, data_dir), how="inner")
+    return labelled, E.fit_transactions(rows, aggs)
 
 
 def training_table_from_stored_labels(
@@ -114,12 +114,52 @@ def encode_with_fitted_stats(
     """
     tx = read_transactions(spark, data_dir)
     cut = ntz_literal(cutoff)
-    fit_rows = E.feature_frame(tx.where(F.col("ingested_at") < cut))
-    stats = E.fit_encoder(fit_rows)
+    stats = E.fit_transactions(*E.prepared_rows(tx.where(F.col("ingested_at") < cut)))
     apply_rows = E.feature_frame(tx.where(~(F.col("ingested_at") < cut)))
     return apply_rows.select("TransactionId", "ingested_at", stats.features_array().alias("features"))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """How far each model feature has moved since ``cutoff``, to tell when to retrain.
+
+    Rows ingested before the cutoff are compared with those from then on, each
+    set with customer aggregates of its own.  ``stability_index`` is null if
+    either set is empty, a share of missing values if its own set is.
+    """
+    tx = read_transactions(spark, data_dir)
+    is_new = F.col("ingested_at") >= ntz_literal(cutoff)
+    columns = E.NUMERIC_FEATURES + E.CATEGORICAL_FEATURES
+    old, new = (stored(E.feature_frame(tx.where(side)).select(*columns), "feature-rows") for side in (~is_new, is_new))
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    n_old, n_new = old.count(), new.count()
+    bins = D.log_ratios(D.bin_counts(both, D.tenth_cuts(old), F.col("is_new")), n_old, n_new)
+    missing = lambda side, n: F.coalesce(F.sum(F.when(F.col("bin").isNull(), F.col(side))), F.lit(0)) / F.lit(n or None)
+    found = bins.groupBy("feature").agg(
+        D.divergence().alias("stability_index"),
+        missing("first", n_old).cast("double").alias("old_missing"),
+        missing("second", n_new).cast("double").alias("new_missing"),
+    )
+    return spark.createDataFrame([(c,) for c in columns], "feature string").join(found, "feature", "left")
+
+
+def feature_information_value(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """How well each model feature alone separates high-risk from other labelled rows.
+
+    The log ratio of every bin is written to ``output_path``.  Fails if a class
+    is absent.
+    """
+    rows, aggs = E.prepared_rows(read_transactions(spark, data_dir))
+    labelled = E.join_customers(rows, aggs, read_customer_labels(spark, data_dir), how="inner")
+    labelled = stored(labelled.select(*E.NUMERIC_FEATURES, *E.CATEGORICAL_FEATURES, "is_high_risk"), "feature-rows")
+    classes = {r[0]: r[1] for r in labelled.groupBy("is_high_risk").count().collect()}
+    if not (classes.get(0) and classes.get(1)):
+        raise ValueError("information values need labelled rows of both classes")
+    counts = D.bin_counts(labelled, D.tenth_cuts(labelled), F.col("is_high_risk") == 1)
+    path = output_path or scratch_path(spark, "feature-bins")
+    D.log_ratios(counts, classes[0], classes[1]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).groupBy("feature").agg(D.divergence().alias("information_value"))
+
+
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivery, its customer's history from before it arrived: features without future data."""
     return history_before_arrival(read_transactions(spark, data_dir))
@@ -219,3 +259,51 @@ WINDOW past AS (PARTITION BY CustomerId ORDER BY ingested_at
 UNION ALL
 SELECT TransactionId, ingested_at, CustomerId, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM d WHERE CustomerId IS NULL
 """
+
+
+def _features_sql(name: str, condition: str) -> str:
+    """Unencoded features of the transactions that meet a condition, with customer aggregates of their own."""
+    return f"""
+{name}_t AS (SELECT * FROM ({PARSED_TX_SQL}) WHERE {condition}),
+{name}_a AS (SELECT CustomerId, coalesce(sum(Amount), 0) AS total_amount, avg(Amount) AS avg_amount,
+                    coalesce(stddev_samp(Amount), 0) AS std_amount, count(*) AS transaction_count
+             FROM {name}_t WHERE CustomerId IS NOT NULL GROUP BY CustomerId),
+{name} AS (SELECT t.CustomerId, Amount, Value, CAST(hour(event_time) AS DOUBLE) AS hour, CAST(day(event_time) AS DOUBLE) AS day,
+                  CAST(month(event_time) AS DOUBLE) AS month, CAST(year(event_time) AS DOUBLE) AS year,
+                  CAST(total_amount AS DOUBLE) AS total_amount, avg_amount, std_amount,
+                  CAST(transaction_count AS DOUBLE) AS transaction_count, CurrencyCode, ProviderId, ProductCategory, ChannelId,
+                  CAST(PricingStrategy AS VARCHAR) AS PricingStrategy
+           FROM {name}_t t LEFT JOIN {name}_a a ON t.CustomerId = a.CustomerId)"""
+
+
+def _divergence_sql(reference: str) -> str:
+    """Shares p and q of every feature's bins in ``sides``, whose column ``side`` tells the sets apart."""
+    return f"""
+num AS (SELECT * FROM (SELECT side, {_NUMS} FROM sides) UNPIVOT INCLUDE NULLS (x FOR feature IN ({_NUMS}))),
+ranked AS (SELECT feature, x, count(*) OVER (PARTITION BY feature ORDER BY x) AS c, count(*) OVER (PARTITION BY feature) AS n
+           FROM num WHERE x IS NOT NULL AND {reference}),
+cuts AS (SELECT feature, k, min(x) AS cut FROM ranked, range(1, 10) AS r(k) WHERE 10 * c >= k * n GROUP BY ALL),
+counts AS (
+  SELECT feature, bin, count(*) FILTER (WHERE NOT side) AS f, count(*) FILTER (WHERE side) AS s FROM (
+    SELECT side, feature, CASE WHEN x IS NOT NULL THEN CAST((SELECT count(*) FROM cuts WHERE cuts.feature = num.feature AND cut < x) AS VARCHAR) END AS bin
+    FROM num
+    UNION ALL
+    SELECT * FROM (SELECT side, {_CATS} FROM sides) UNPIVOT INCLUDE NULLS (bin FOR feature IN ({_CATS}))) GROUP BY ALL),
+shares AS (SELECT *, greatest(f / sum(f) OVER w, 0.0001) AS p, greatest(s / sum(s) OVER w, 0.0001) AS q,
+                  f / sum(f) OVER w AS first_share, s / sum(s) OVER w AS second_share
+           FROM counts WINDOW w AS (PARTITION BY feature))"""
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH {_features_sql("old_rows", "ingested_at < TIMESTAMP '2026-01-01'")},{_features_sql("new_rows", "ingested_at >= TIMESTAMP '2026-01-01'")},
+sides AS (SELECT false AS side, * FROM old_rows UNION ALL SELECT true AS side, * FROM new_rows),{_divergence_sql("NOT side")}
+SELECT feature, sum((q - p) * ln(q / p)) AS stability_index, coalesce(sum(first_share) FILTER (WHERE bin IS NULL), 0) AS old_missing,
+       coalesce(sum(second_share) FILTER (WHERE bin IS NULL), 0) AS new_missing
+FROM shares GROUP BY feature
+"""
+
+FEATURE_INFORMATION_VALUE_SQL = f"""
+WITH {_features_sql("every_row", "true")},
+sides AS (SELECT l.is_high_risk = 1 AS side, e.* FROM every_row e JOIN customer_labels l USING (CustomerId)),{_divergence_sql("true")}
+SELECT feature, sum((q - p) * ln(q / p)) AS information_value FROM shares GROUP BY feature
+"""

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import metrics as M
 from txrisk.operators import registry as R
+from txrisk.operators import sampling as S
 from txrisk.plans.features import fitted_encoder, labelled_feature_rows
-from txrisk.session import scratch_path
+from txrisk.plans.sampling import ROW_KEYS, split_rows
+from txrisk.session import scratch_path, stored
 from txrisk.sources import read_model_terms, read_model_versions
 
 
@@ -131,6 +133,42 @@ def evaluate_stored_model(spark: SparkSession, data_dir: str, model_uri: str | N
     return counts.select("tp", "fp", "tn", "fn", *M.metric_columns())
 
 
+def customer_level_model_evaluation(
+    spark: SparkSession, data_dir: str, model_uri: str | None = None, seed: int = 42
+) -> DataFrame:
+    """A stored model's metrics on a test set of whole customers and on one of single rows.
+
+    ``seen_rows`` are test rows whose customer has training rows as well: the
+    better the metrics of the row-level split are than the other's, the more
+    they owe to customers the model already knew.
+    """
+    _, weights = _model(spark, data_dir, model_uri)
+    rows, stats = labelled_feature_rows(spark, data_dir)
+    predicted = (R.linear_score(weights, stats.named_expressions()) > 0).cast("int")
+    scored = stored(rows.select(*ROW_KEYS, "CustomerId", "is_high_risk", predicted.alias("predicted")), "scored-rows")
+    customers = stored(scored.select("CustomerId", "is_high_risk").distinct(), "scored-customers")
+    by_row = split_rows(scored, ROW_KEYS, seed, order=S.digest_key)
+    by_customer = split_rows(customers, ["CustomerId"], seed, order=S.digest_key).select("CustomerId", F.col("split").alias("side"))
+
+    # From here on a customer is one row: its confusion counts in the test set, and its training rows.
+    tested = F.when(F.col("split") == "test", F.col("predicted"))
+    counts = [*M.confusion_aggs(F.col("is_high_risk"), tested), F.count_if(F.col("split") == "train").alias("training")]
+    whole = scored.withColumn("split", F.lit("test")).groupBy("CustomerId").agg(*counts)
+    splits = {
+        "customer": whole.join(by_customer.where("side = 'test'"), "CustomerId").drop("side"),
+        "row": by_row.groupBy("CustomerId").agg(*counts),
+    }
+    n = F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
+    tables = [table.withColumns({"split_by": F.lit(name), "n": n}) for name, table in splits.items()]
+    totals = tables[0].unionByName(tables[1]).groupBy("split_by").agg(
+        F.sum("n").alias("rows"),
+        F.count_if(F.col("n") > 0).alias("customers"),
+        F.coalesce(F.sum(F.when(F.col("training") > 0, F.col("n"))), F.lit(0)).alias("seen_rows"),
+        *[F.sum(c).alias(c) for c in ("tp", "fp", "tn", "fn")],
+    )
+    return totals.select("split_by", "rows", "customers", "seen_rows", "tp", "fp", "tn", "fn", *M.metric_columns())
+
+
 def metrics_by_category(spark: SparkSession, data_dir: str, model_uri: str | None = None) -> DataFrame:
     """Metrics of a stored model per ProductCategory (null is its own group)."""
     _, weights = _model(spark, data_dir, model_uri)
@@ -288,3 +326,32 @@ d AS (SELECT model_uri, model_name, version, tp, fp, tn, fn, {_DERIVED} FROM c)
 SELECT *, CAST(row_number() OVER (ORDER BY f1 DESC, CAST(version AS BIGINT) DESC, model_uri) AS INTEGER) AS rank
 FROM d
 """
+
+
+def _test_rows_sql(table: str, order: str) -> str:
+    """A fifth of a table's rows, each class with its quota, in the given order."""
+    return f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY y ORDER BY {order}) AS place FROM {table}) JOIN (
+  SELECT y, share // n + CAST(row_number() OVER (ORDER BY share % n DESC, y) <= tests - sum(share // n) OVER () AS BIGINT) AS quota
+  FROM (SELECT y, n, tests, tests * own AS share FROM (
+    SELECT y, count(*) AS own, CAST(sum(count(*)) OVER () AS BIGINT) AS n, (CAST(sum(count(*)) OVER () AS BIGINT) + 4) // 5 AS tests
+    FROM {table} GROUP BY y))) USING (y)
+WHERE place <= quota"""
+
+
+CUSTOMER_LEVEL_MODEL_EVALUATION_SQL = f"""
+WITH {_LABELLED_SQL},
+known AS (SELECT e.rid, e.CustomerId, e.TransactionId, e.ingested_at, lab.y, lab.p FROM lab JOIN e USING (rid)
+          WHERE lab.model_uri = {_DEFAULT_URI_SQL}),
+customers AS (SELECT DISTINCT CustomerId, y FROM known),
+test_customers AS ({_test_rows_sql("customers", "md5('42:' || CustomerId)")}),
+test_rows AS ({_test_rows_sql("known", "md5('42:' || TransactionId), ingested_at")}),
+tested AS (
+  SELECT 'customer' AS split_by, k.CustomerId, k.y, k.p, 0 AS seen FROM known k JOIN test_customers USING (CustomerId)
+  UNION ALL
+  SELECT 'row', t.CustomerId, t.y, t.p, CAST(t.CustomerId IN (SELECT CustomerId FROM known WHERE rid NOT IN (SELECT rid FROM test_rows)) AS INTEGER)
+  FROM test_rows t),
+m AS (SELECT split_by, count(*) AS rows, count(DISTINCT CustomerId) AS customers, CAST(sum(seen) AS BIGINT) AS seen_rows, {_METRICS}
+      FROM tested GROUP BY split_by)
+SELECT *, {_DERIVED} FROM m
+"""

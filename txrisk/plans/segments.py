@@ -7,8 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions import ntz_literal
 from txrisk.operators import customers as C
 from txrisk.operators import segments as S
+from txrisk.operators.skew import salted_join
 from txrisk.session import scratch_path, stored
 from txrisk.sources import read_customer_labels, read_segment_centres, read_transactions
 
@@ -49,6 +51,43 @@ def riskiest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.riskiest(S.profile(_assigned(spark, data_dir))).select("cluster", "avg_frequency")
 
 
+def backtest_risk_labels(
+    spark: SparkSession, data_dir: str, cutoffs: tuple[_dt.datetime, ...] = (DEFAULT_CUTOFF_A, DEFAULT_CUTOFF_B), days: int = 30
+) -> DataFrame:
+    """What customers did in the ``days`` after each labelling date, by the label they had then.
+
+    Labels come from what was known at the cutoff; what followed is taken from
+    all rows, whenever they arrived.  A label that foretells behaviour shows
+    clear differences between the two rows of a cutoff.
+    """
+    labels = None
+    for cutoff in cutoffs:
+        assigned = stored(_assigned(spark, data_dir, cutoff), "assigned-segments")
+        own = S.label(assigned, S.risky_cluster_of(assigned)).withColumn("cutoff", ntz_literal(cutoff))
+        labels = own if labels is None else labels.unionByName(own)
+    # A row belongs to each of the few cutoffs it follows; no pairs are formed.
+    key = F.concat_ws("|", F.col("cutoff").cast("string"), "CustomerId").alias("labelled")
+    labels = stored(labels.select("*", key), "backtest-labels")
+    span = F.expr(f"INTERVAL {int(days)} DAY")
+    since = F.filter(F.array(*map(ntz_literal, cutoffs)), lambda c: (c <= F.col("event_time")) & (F.col("event_time") < c + span))
+    followed = (
+        C.with_event_time(read_transactions(spark, data_dir))
+        .where("CustomerId is not null")
+        .select("CustomerId", "TransactionId", "FraudResult", F.explode(since).alias("cutoff"))
+        .groupBy(key, "TransactionId")
+        .agg(F.max((F.col("FraudResult") == 1).cast("int")).alias("fraud"))
+    )
+    joined = stored(salted_join(followed, labels.drop("CustomerId"), "labelled", how="inner"), "backtest-rows")
+    group = ["cutoff", "is_high_risk"]
+    active = joined.groupBy(*group, "labelled").agg(F.max("fraud").alias("fraud")).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("active"), F.sum("fraud").alias("fraud_customers")
+    )
+    transactions = joined.select(*group, "TransactionId").distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("transactions"))
+    customers = labels.groupBy(*group).agg(F.count(F.lit(1)).alias("customers"))
+    found = customers.join(active, group, "left").join(transactions, group, "left")
+    return found.select(*group, "customers", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("active", "fraud_customers", "transactions")])
+
+
 def label_with_given_centres(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
@@ -210,3 +249,18 @@ WITH {_scaled_sql(None)}
 SELECT lab.is_high_risk AS derived, l.is_high_risk AS stored, count(*) AS customers
 FROM lab LEFT JOIN customer_labels l USING (CustomerId) GROUP BY ALL
 """
+
+BACKTEST_RISK_LABELS_SQL = f"""
+WITH labels AS (
+  SELECT TIMESTAMP '2025-12-01' AS cutoff, * FROM (WITH {_scaled_sql('2025-12-01 00:00:00')} SELECT * FROM lab)
+  UNION ALL
+  SELECT TIMESTAMP '2026-01-01' AS cutoff, * FROM (WITH {_scaled_sql('2026-01-01 00:00:00')} SELECT * FROM lab)),
+rows_after AS (
+  SELECT l.*, t.TransactionId, t.FraudResult
+  FROM labels l LEFT JOIN ({PARSED_TX_SQL}) t
+    ON t.CustomerId = l.CustomerId AND t.event_time >= l.cutoff AND t.event_time < l.cutoff + INTERVAL 30 DAY)
+SELECT cutoff, is_high_risk, count(DISTINCT CustomerId) AS customers,
+       count(DISTINCT CustomerId) FILTER (WHERE TransactionId IS NOT NULL) AS active,
+       count(DISTINCT CustomerId) FILTER (WHERE FraudResult = 1) AS fraud_customers, count(DISTINCT TransactionId) AS transactions
+FROM rows_after GROUP BY ALL
+"""
