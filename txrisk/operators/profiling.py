@@ -10,8 +10,11 @@ per-row outputs stay distributed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -334,15 +337,35 @@ def auto_histogram(spark: SparkSession, df: DataFrame, columns: Sequence[str]) -
     )
 
 
+def _kernel_sums(params: list[tuple], points: int):
+    """Each grid point's kernel sum over the values of one task."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grids = {c: (np.linspace(lo, hi, points), h) for c, lo, hi, h, _, _ in params}
+        totals = {}
+        for batch in batches:
+            names, values, counts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("column_name", "v", "cnt"))
+            for name in set(names):
+                grid, h = grids[name]
+                own = names == name
+                kernel = np.exp(-(((grid[:, None] - values[own]) / h) ** 2) / 2) @ counts[own]
+                totals[name] = totals.get(name, 0) + kernel
+        for name, total in totals.items():
+            columns = [pa.array([name] * points), pa.array(range(points), pa.int32()), pa.array(grids[name][0]), pa.array(total)]
+            yield pa.RecordBatch.from_arrays(columns, ["column_name", "point", "x", "k"])
+
+    return sums
+
+
 def density_curve(
     spark: SparkSession, df: DataFrame, columns: Sequence[str], points: int = 200
 ) -> DataFrame:
     """Gaussian kernel density on an even grid, scaled to histogram counts.
 
     Bandwidth is ``s n^(-1/5)`` with ``s`` the sample std.  Values are first
-    counted per distinct value, so each distinct value contributes to the
-    ``points`` grid once, weighted by its count; the per-point sums are then
-    combined with partial aggregation.
+    counted per distinct value, so each contributes to the ``points`` grid once,
+    weighted by its count.  A task sends one sum per column and point, however
+    many values it has.
     """
     stats = column_stats(df, columns, (0.25, 0.75))
     params = []
@@ -373,19 +396,9 @@ def density_curve(
         )
     ).where(F.col("v").isNotNull())
     distinct = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    p = F.broadcast(
-        spark.createDataFrame(
-            params, "column_name string, lo double, hi double, h double, n long, width double"
-        )
-    )
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = distinct.join(p, "column_name").select(
-        "column_name", "cnt", "v", "lo", "hi", "h", F.posexplode(grid).alias("point", "k")
-    )
-    xk = F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    contrib = contrib.withColumn("x", F.when(F.col("point") == points - 1, F.col("hi")).otherwise(xk))
-    kernel = F.col("cnt") * F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2.0)
-    sums = contrib.groupBy("column_name", "point").agg(F.first("x").alias("x"), F.sum(kernel).alias("k"))
+    p = spark.createDataFrame(params, "column_name string, lo double, hi double, h double, n long, width double")
+    tasks = distinct.mapInArrow(_kernel_sums(params, points), "column_name string, point int, x double, k double")
+    sums = tasks.groupBy("column_name", "point").agg(F.first("x").alias("x"), F.sum("k").alias("k"))
     out = sums.join(p, "column_name").select(
         "column_name",
         F.col("point").cast("int").alias("point"),

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from txrisk.sources.tables import table_path
 
 _EPOCH = "1970-01-01 00:00:00"
+BATCH_BYTES = 1 << 30
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -25,16 +26,18 @@ def table_stream(
     data_dir: str,
     name: str,
     schema: StructType,
-    files_per_trigger: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     source_path: str | None = None,
 ) -> DataFrame:
     """Stream the files of one table with its declared schema.
 
     ``source_path`` names a landing folder of Parquet files to stream instead
     of the table under ``data_dir``.  A table stored as a single file is
-    streamed from its folder with a file-name filter.
+    streamed from its folder with a file-name filter.  A micro-batch takes files
+    of about ``batch_bytes`` together, one at least, so that a table of many
+    small files needs few batches.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     path = source_path or table_path(data_dir, name)
     if source_path or is_directory(spark, path):
         return reader.parquet(path)
