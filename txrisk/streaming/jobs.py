@@ -43,8 +43,8 @@ def _run(query_builder, checkpoint: str, trigger: dict | None, wait: bool):
     return query
 
 
-def _deliveries(spark: SparkSession, data_dir: str, source_path: str | None) -> DataFrame:
-    return table_stream(spark, data_dir, "transactions", TRANSACTION_SCHEMA, source_path=source_path)
+def _deliveries(spark: SparkSession, data_dir: str, source_path: str | None, **options) -> DataFrame:
+    return table_stream(spark, data_dir, "transactions", TRANSACTION_SCHEMA, source_path=source_path, **options)
 
 
 def _without_copies(stream: DataFrame, keys: list[str], arrived: str, arrival_delay: str | None) -> DataFrame:
@@ -233,7 +233,8 @@ def stream_hourly_windows_with_watermark(
     base = output_path or scratch_path(spark, "stream-hourly-windows")
     work_dir(spark)
     rows = (
-        _deliveries(spark, data_dir, source_path)
+        # The watermark moves between micro-batches only, so each file is one of its own.
+        _deliveries(spark, data_dir, source_path, batch_bytes=1)
         .withColumn("event_time", event_time("TransactionStartTime"))
         .where(F.col("event_time").isNotNull())
         .withColumn("__event", instant("event_time"))
