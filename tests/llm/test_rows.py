@@ -129,7 +129,7 @@ def test_listed_words_are_those_of_the_written_mix(spark, tmp_path, monkeypatch)
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
     listed = mixing.mix_documents(spark, str(tmp_path)).collect()
     words = Counter()
-    for r in tables["mix"].collect():
+    for r in tables["mix"].select("row.*").collect():
         words[r["doc_id"]] += len(r["text"].split())
     taken = Counter()
     for r in listed:
@@ -161,3 +161,11 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     assert kept["benchmark"] == clean
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in result.collect()} == kept["mix"] and result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
+def test_a_mix_keeps_columns_of_any_name(spark, tmp_path):
+    rows = [(i, "one two", "a", 5, 6.0, "x") for i in range(4)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, order int, finish double, row string").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    assert sorted(r["taken"] for r in mixing.mix_documents(spark, str(tmp_path)).collect()) == [2, 2, 2, 2]

@@ -170,9 +170,10 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mix of all documents; list the words it holds of each, next to its source's target."""
     docs = read_documents(spark, data_dir)
     queue = written(queue_documents(docs), "mix-queue")
-    mix = written(interleave(docs, queue).select("row.*", "order", "finish"), "mix", compression="zstd")
-    held = mix.groupBy(F.col("doc_id").alias("d"), F.col("source").alias("s"), F.col("order").alias("o")).agg(
-        F.sum(word_count("text")).alias("held")
+    # A row stays in one column, where its own columns may have any name.
+    mix = written(interleave(docs, queue), "mix", compression="zstd")
+    held = mix.groupBy(F.col("row.doc_id").alias("d"), F.col("row.source").alias("s"), F.col("order").alias("o")).agg(
+        F.sum(word_count("row.text")).alias("held")
     )
     same = F.col("doc_id").eqNullSafe(F.col("d")) & F.col("source").eqNullSafe(F.col("s")) & (F.col("order") == F.col("o"))
     return queue.join(held, same, "left").select(
