@@ -74,7 +74,7 @@ def test_join_equals_all_pairs(spark, monkeypatch, size, threshold):
     }
 
 
-def test_parts_of_linked_sets_meet():
+def test_linked_sets_share_leading_grams():
     rng = np.random.default_rng(2)
     for threshold in (Fraction(9, 10), Fraction(8, 10)):
         for n in (5, 10, 17, 40, 120, 700):
@@ -85,8 +85,8 @@ def test_parts_of_linked_sets_meet():
                 own = rng.integers(0, 2**63, extra, dtype=np.uint64)
                 cut = rng.integers(0, extra + 1)
                 a, b = np.unique(np.concatenate([common, own[:cut]])), np.unique(np.concatenate([common, own[cut:]]))
-                if extra:
-                    assert np.intersect1d(jaccard.part_keys(a, threshold), jaccard.part_keys(b, threshold)).size
+                (a, for_a), (b, for_b) = (jaccard.leading_grams(x, threshold) for x in (a, b))
+                assert np.intersect1d(a, b).size >= max(for_a, for_b) >= 1
 
 
 def test_join_of_empty_table_and_repeated_rows(spark):

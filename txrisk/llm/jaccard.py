@@ -5,15 +5,15 @@ partitioned into groups of similar ones, and a group is opened only for
 documents whose n-grams overlap its union of n-grams enough:
 
 1. Each document becomes its set of n-gram hashes.  Equal sets are one class.
-2. *Partition.*  Two linked sets differ in few n-grams, at most ``d``.  If a
-   hash deals the n-grams into more than ``d`` parts, some part is the same in
-   both sets.  Classes that share a part are neighbours, and groups are the
-   connected neighbourhoods, so no link ever leaves its group.
-3. *Bound.*  Within a group (large ones are cut into blocks that meet pair by
-   pair) the union of n-grams is stored with the number of documents that hold
-   each one.  A document shares at most those of its n-grams that others hold
-   too; if that falls short of what a link needs, the document is skipped.
-4. *Open.*  Intersections are counted exactly for the documents that remain.
+2. *Lead.*  Linked sets share several of their smallest hashes, so only these
+   are exchanged.  A class whose leading n-grams are too seldom held by any
+   other class has no links and is left out.
+3. *Partition.*  Classes that still share a leading n-gram are neighbours, and
+   no link leaves a connected neighbourhood.  Large neighbourhoods are cut
+   into groups of similar classes.
+4. *Bound.*  The matrix tells which leading n-grams each group's union holds.  A
+   class's text is only sent to groups that hold enough of its own.
+5. *Open.*  Intersections are counted exactly among the documents that meet.
 
 Nothing is capped or sampled: the result is that of comparing all pairs.
 Sets are compared by 64-bit hashes of their n-grams.
@@ -32,14 +32,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.components import connected_components
-from txrisk.llm.groups import block_pairs, merge, sorted_groups
+from txrisk.llm.groups import merge, sorted_groups
 from txrisk.llm.tables import read_documents, written
 from txrisk.llm.words import mix, shingle_hashes, text_buffer, word_hashes
 
-BLOCK_DOCS = 512
-BLOCK_GRAMS = 1 << 18
-BAND = 1.6
-RETRIES = 8
+BLOCK_DOCS = 2048
+BLOCK_GRAMS = 1 << 20
+STRIP, STRIP_GRAMS = 1024, 4096
+ROUNDS = 2
 TEXT_BYTES = 1 << 22
 FILTER_BITS = 1 << 26
 
@@ -62,48 +62,21 @@ def class_id(grams: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _bands(n: int, threshold: Fraction) -> range:
-    """Size bands of all sets that can be the larger one of a link with a set of ``n``."""
-    band = lambda size: int(math.log(size) / math.log(BAND) + 1e-9)
-    return range(band(n), band(n / threshold) + 1)
+def _wanted(n: int, threshold: Fraction) -> int:
+    """How many leading n-grams two linked sets share if the smaller one has ``n``, by choice of their length."""
+    return min(math.ceil(threshold * n), 1 + math.floor(n * (1 - threshold) / 2))
 
 
-def _largest_difference(band: int, threshold: Fraction) -> int:
-    """N-grams that may differ between linked sets when the larger one is in ``band``."""
-    largest = math.ceil(BAND ** (band + 1))
-    return math.floor(2 * largest * (1 - threshold) / (1 + threshold))
+def leading_grams(grams: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, int]:
+    """The first n-grams of a sorted set, and how many of them any linked set leads with too.
 
-
-def part_keys(grams: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Hashes of the set's parts; two linked sets have at least one in common.
-
-    There are a few more parts than can differ, so that a common part remains
-    even if some are empty.  A set with more empty parts than that is dealt
-    out again with another hash, as is every set it could be linked with for
-    the same reason; empty parts only count after the last try.
+    Linked sets have at least ``threshold`` of the larger one in common.  All
+    but the last few of these common n-grams must then stand early in both
+    sets, whatever the other n-grams are.
     """
-    keys = []
-    for band in _bands(len(grams), threshold):
-        differ = _largest_difference(band, threshold)
-        if differ == 0:
-            continue  # only equal sets can be linked, and those are one class
-        spare = 2 + differ // 12
-        parts = differ + 1 + spare
-        for attempt in range(RETRIES):
-            salt = mix(np.array([band * RETRIES + attempt + 1], dtype=np.uint64))
-            dealt = np.sort(mix(grams + salt))
-            edges = np.arange(parts + 1, dtype=np.float64) * (2.0**64 / parts)
-            cuts = np.searchsorted(dealt, edges[1:-1].astype(np.uint64))
-            cuts = np.concatenate([[0], cuts, [len(dealt)]])
-            sums = np.zeros(len(dealt) + 1, dtype=np.uint64)
-            np.cumsum(mix(dealt), out=sums[1:])
-            part = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(1, parts + 1, dtype=np.uint64) * salt)
-            full = cuts[1:] > cuts[:-1]
-            last = attempt == RETRIES - 1
-            keys.append(part if last else part[full])
-            if parts - full.sum() <= spare:
-                break
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    n = len(grams)
+    least = math.ceil(threshold * n)
+    return grams[: n - least + _wanted(n, threshold)], _wanted(least, threshold)
 
 
 def _describe(size: int, kept: list[str]):
@@ -121,23 +94,66 @@ def _describe(size: int, kept: list[str]):
     return describe
 
 
-def _parts(size: int, threshold: Fraction):
-    """(part, class) once per batch, so that copies meet before the exchange."""
+def _leading(size: int, threshold: Fraction):
+    """(gram, class, wanted) once per batch, so that copies meet before the exchange."""
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, keys, nodes = set(), [], []
-            for grams in gram_sets(batch.column("text"), size):
-                if len(grams) and (node := class_id(grams)) not in seen:
+            seen, grams, nodes, wanted = set(), [], [], []
+            for found in gram_sets(batch.column("text"), size):
+                if len(found) and (node := class_id(found)) not in seen:
                     seen.add(node)
-                    keys.append(part_keys(grams, threshold))
-                    nodes.append(np.full(len(keys[-1]), node, dtype=np.int64))
-            if keys:
+                    first, common = leading_grams(found, threshold)
+                    grams.append(first)
+                    nodes.append(np.full(len(first), node, dtype=np.int64))
+                    wanted.append(np.full(len(first), common, dtype=np.int32))
+            if grams:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["part", "class"]
+                    [pa.array(np.concatenate(grams).view(np.int64)), *(pa.array(np.concatenate(c)) for c in (nodes, wanted))],
+                    ["gram", "class", "wanted"],
                 )
 
-    return parts
+    return leading
+
+
+def _overlapping(leading: DataFrame) -> DataFrame:
+    """The shared rows of classes that have enough leading n-grams in common with all others together.
+
+    ``first`` is the smallest class that holds the n-gram.  A class that shares
+    only a passage with others falls short and takes no further part.
+    """
+    holders = leading.groupBy("gram").agg(F.min("class").alias("first"), F.max("class").alias("last"))
+    shared = (
+        leading.select("gram", "class", "wanted")
+        .join(holders.where("first < last").drop("last"), "gram")
+        .dropDuplicates(["gram", "class"])
+    )
+    overlap = F.count(F.lit(1)).over(Window.partitionBy("class"))
+    return written(shared.withColumn("overlap", overlap).where("overlap >= wanted").drop("overlap"), "leading-grams")
+
+
+def _visits(leading: DataFrame, grouped: DataFrame, large: DataFrame) -> DataFrame:
+    """Where the classes of large neighbourhoods go: (class, block, left, right).
+
+    A neighbourhood too large for one task is cut into groups of similar
+    classes: those with the same first n-gram stay together, unless they alone
+    are too many.  The matrix holds the leading n-grams of each group's union.
+    A class visits its own group and those whose union has enough of its
+    n-grams; it meets the members of another group in a piece of work of the two.
+    """
+    rows = leading.join(grouped.join(large, "group").select("class", "group", "n_blocks"), "class")
+    heads = rows.groupBy("class", "group", "n_blocks").agg(F.min("gram").alias("head"))
+    crowded = heads.groupBy("group", "head").agg(F.count(F.lit(1)).alias("alike"))
+    salt = F.when(F.col("alike") > BLOCK_DOCS // 4, F.col("class")).otherwise(0)
+    blocks = heads.join(crowded, ["group", "head"]).select(
+        "class", F.pmod(F.xxhash64("head", salt), "n_blocks").cast("int").alias("block")
+    )
+    rows = written(rows.join(blocks, "class").select("group", "gram", "class", "wanted", "block"), "group-grams")
+    matrix = rows.select("group", "gram", F.col("block").alias("other")).distinct()
+    overlap = rows.join(matrix, ["group", "gram"]).groupBy("class", "block", "other", "wanted").count()
+    return overlap.where("count >= wanted or block = other").select(
+        "class", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
+    )
 
 
 def _class_filter(classes: DataFrame) -> np.ndarray:
@@ -219,26 +235,50 @@ def linked_pairs(
         if len(owner) == 0:
             return none, none
         _, column, holders = np.unique(column, return_inverse=True, return_counts=True)
+    order = np.lexsort((column, owner))
+    owner, column = owner[order], column[order]
     open_sets = np.unique(owner)
-    row = np.searchsorted(open_sets, owner)
-    common = np.zeros((len(open_sets), len(open_sets)), dtype=np.float32)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    width = 4096
-    for lo in range(0, len(holders), width):
-        begin, end = np.searchsorted(column, [lo, lo + width])
-        matrix = np.zeros((len(open_sets), min(width, len(holders) - lo)), dtype=np.float32)
-        matrix[row[begin:end], column[begin:end] - lo] = 1
-        common += matrix @ matrix.T
-    common = common.astype(np.int64)
-    size = sizes[open_sets]
-    union = size[:, None] + size[None, :] - common
-    links = np.triu(common * down >= union * up, 1)
-    if block is not None:
-        side = block[open_sets]
-        links &= side[:, None] != side[None, :]
-    a, b = np.nonzero(links)
-    return open_sets[a], open_sets[b]
+    cuts = np.searchsorted(owner, open_sets[::STRIP])
+    strips = [
+        (open_sets[i * STRIP : (i + 1) * STRIP], owner[lo:hi], column[lo:hi])
+        for i, (lo, hi) in enumerate(zip(cuts, [*cuts[1:], len(owner)]))
+    ]
+    found = [(none, none)]
+    for i, (rows, *left) in enumerate(strips):
+        for columns, *right in strips[i:]:
+            common = _common(rows, *left, columns, *right)
+            union = sizes[rows][:, None] + sizes[columns][None, :] - common
+            links = (common * down >= union * up) & (rows[:, None] < columns[None, :])
+            if block is not None:
+                links &= block[rows][:, None] != block[columns][None, :]
+            a, b = np.nonzero(links)
+            found.append((rows[a], columns[b]))
+    a, b = zip(*found)
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _common(
+    rows: np.ndarray, row_owner: np.ndarray, row_gram: np.ndarray, columns: np.ndarray, owner: np.ndarray, gram: np.ndarray
+) -> np.ndarray:
+    """Sizes of all intersections between the sets ``rows`` and the sets ``columns``."""
+    common = np.zeros((len(rows), len(columns)), dtype=np.float32)
+    both = np.intersect1d(row_gram, gram)
+    sides = []
+    for sets, owners, grams in ((rows, row_owner, row_gram), (columns, owner, gram)):
+        at = np.searchsorted(both, grams)
+        held = both[np.minimum(at, len(both) - 1)] == grams if len(both) else np.zeros(len(grams), bool)
+        at, member = at[held], np.searchsorted(sets, owners[held])
+        order = np.argsort(at, kind="stable")
+        sides.append((len(sets), member[order], at[order]))
+    for lo in range(0, len(both), STRIP_GRAMS):
+        width = min(STRIP_GRAMS, len(both) - lo)
+        matrices = []
+        for count, member, at in sides:
+            begin, end = np.searchsorted(at, [lo, lo + width])
+            matrices.append(np.zeros((count, width), dtype=np.float32))
+            matrices[-1][member[begin:end], at[begin:end] - lo] = 1
+        common += matrices[0] @ matrices[1].T
+    return common.astype(np.int64)
 
 
 def link_classes(docs: DataFrame, size: int, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -259,9 +299,10 @@ def link_classes(docs: DataFrame, size: int, threshold: float) -> tuple[DataFram
         F.min("doc_id").alias("lowest"), F.count(F.lit(1)).alias("members"), F.first("n_shingles").alias("grams")
     )
 
-    parts = docs.mapInArrow(_parts(size, limit), "part long, class long")
-    first = F.first("class").over(Window.partitionBy("part").orderBy("class"))
-    neighbours = parts.select(F.col("class").alias("a"), first.alias("b")).where("a <> b").distinct()
+    leading = docs.mapInArrow(_leading(size, limit), "gram long, class long, wanted int")
+    for _ in range(ROUNDS):
+        leading = _overlapping(leading)
+    neighbours = leading.select(F.col("class").alias("a"), F.col("first").alias("b")).where("a <> b").distinct()
     groups = connected_components(neighbours).select(F.col("node").alias("class"), F.col("root").alias("group"))
 
     grouped = written(classes.join(groups, "class"), "grouped-classes")
@@ -277,8 +318,12 @@ def link_classes(docs: DataFrame, size: int, threshold: float) -> tuple[DataFram
         .join(grouped.select("class", "group", "members"), "class")
         .dropDuplicates(["class"])
     )
+    order = ["group", "left", "right"]
+    visits = written(_visits(leading, grouped, large), "group-visits")
+    alone = F.coalesce("block", F.lit(0)).alias("block"), *(F.coalesce(c, F.lit(0)).alias(c) for c in order[1:])
+    pieces = texts.join(visits, "class", "left").select("class", "text", "group", "members", *alone)
     links = written(
-        block_pairs(texts, ["group"], large, "class").mapInArrow(_open_groups(size, limit), "a long, b long, links long"),
+        pieces.repartition(*order).sortWithinPartitions(*order).mapInArrow(_open_groups(size, limit), "a long, b long, links long"),
         "gram-links",
     )
     counts = links.groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("links"))
