@@ -120,14 +120,14 @@ def _overlapping(leading: DataFrame) -> DataFrame:
     """The shared rows of classes that have enough leading n-grams in common with all others together.
 
     ``first`` is the smallest class that holds the n-gram.  A class that shares
-    only a passage with others falls short and takes no further part.
+    only a passage with others falls short and takes no further part.  Both
+    sides of the join read the same columns, so one exchange serves both.
     """
-    holders = leading.groupBy("gram").agg(F.min("class").alias("first"), F.max("class").alias("last"))
-    shared = (
-        leading.select("gram", "class", "wanted")
-        .join(holders.where("first < last").drop("last"), "gram")
-        .dropDuplicates(["gram", "class"])
-    )
+    dealt = leading.select("gram", "class", "wanted").repartition("gram")
+    holder = F.struct("class", "wanted")
+    holders = dealt.groupBy("gram").agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
+    several = holders.where("first < last").select("gram", F.col("first.class").alias("first"))
+    shared = dealt.join(several, "gram").dropDuplicates(["gram", "class"])
     overlap = F.count(F.lit(1)).over(Window.partitionBy("class"))
     return written(shared.withColumn("overlap", overlap).where("overlap >= wanted").drop("overlap"), "leading-grams")
 
@@ -169,6 +169,10 @@ def _class_filter(classes: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _may_hold(bitmap: np.ndarray, name: int) -> bool:
+    return bool(bitmap[name % FILTER_BITS >> 3] >> (name & 7) & 1)
+
+
 def _texts_by_class(size: int, bitmap: Broadcast):
     """The text of every class that the bitmap may hold, once per batch.
 
@@ -182,7 +186,7 @@ def _texts_by_class(size: int, bitmap: Broadcast):
             first = {
                 name: i
                 for i, name in reversed(list(enumerate(names)))
-                if name is not None and bitmap.value[name % FILTER_BITS >> 3] >> (name & 7) & 1
+                if name is not None and _may_hold(bitmap.value, name)
             }
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(first), pa.int64()), batch.column("text").take(pa.array(list(first.values()), pa.int64()))],
@@ -192,6 +196,19 @@ def _texts_by_class(size: int, bitmap: Broadcast):
     return texts
 
 
+def _rows_by_links(size: int, bitmap: Broadcast, linked: bool):
+    """Whole rows with their class: those that the bitmap may hold or that have no class, or all others."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [class_id(grams) if len(grams) else None for grams in gram_sets(batch.column("text"), size)]
+            chosen = [(name is None or _may_hold(bitmap.value, name)) == linked for name in names]
+            named = pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.int64())], [*batch.schema.names, "class"])
+            yield named.filter(pa.array(chosen, pa.bool_()))
+
+    return rows
+
+
 def _open_groups(size: int, threshold: Fraction):
     """Links among the documents of one piece of work, one row per linked class."""
 
@@ -359,9 +376,10 @@ def drop_similar(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> Data
 
     A component whose rows all lack an id keeps one of them as well.
     Texts without words are no copies of each other; only rows that also share
-    their id are reduced to one.
+    their id are reduced to one.  Rows without links or copies stay where they
+    are; only the others are exchanged.
     """
-    _, classes = link_classes(docs, size, threshold)
+    classes = written(link_classes(docs, size, threshold)[1], "linked-classes")
     columns = docs.columns
     # Other columns travel under plain names, whatever they are called.
     plain = {c: f"column_{i}" for i, c in enumerate(columns) if c not in ("doc_id", "text")}
@@ -369,15 +387,15 @@ def drop_similar(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> Data
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema)
     first = F.min(F.struct(F.col("lowest").isNull().alias("unnamed"), "lowest", "class")).alias("first")
     kept = classes.groupBy("root").agg(first).select(F.col("first.class").alias("stays"), "first.lowest")
-    named = docs.mapInArrow(_describe(size, docs.columns), f"{types}, n_shingles long, class long")
-    return (
-        named.withColumn("key", F.coalesce("class", F.xxhash64("doc_id", "text")))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_class_filter(classes.where("n_links > 0")))
+    alone, linked = (docs.mapInArrow(_rows_by_links(size, bitmap, side), f"{types}, class long") for side in (False, True))
+    chosen = (
+        linked.withColumn("key", F.coalesce("class", F.xxhash64("doc_id", "text")))
         .join(kept, F.col("key") == F.col("stays"), "left")
         .where(F.col("class").isNull() | (F.col("stays").isNotNull() & F.col("lowest").eqNullSafe(F.col("doc_id"))))
         .dropDuplicates(["key"])
-        .select(*docs.columns)
-        .toDF(*columns)
     )
+    return alone.select(*docs.columns).union(chosen.select(*docs.columns)).toDF(*columns)
 
 
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
