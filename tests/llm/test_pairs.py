@@ -89,6 +89,30 @@ def test_linked_sets_share_leading_grams():
                 assert np.intersect1d(a, b).size >= max(for_a, for_b) >= 1
 
 
+def test_linked_sets_share_a_part():
+    rng = np.random.default_rng(3)
+    for threshold in (Fraction(9, 10), Fraction(8, 10)):
+        for n in (5, 10, 17, 40, 120, 700):
+            for _ in range(60):
+                common = rng.integers(0, 2**63, n, dtype=np.uint64)
+                own = rng.integers(0, 2**63, int(n / threshold) - n, dtype=np.uint64)
+                cut = rng.integers(0, len(own) + 1)
+                a, b = np.unique(np.concatenate([common, own[:cut]])), np.unique(np.concatenate([common, own[cut:]]))
+                if len(own):
+                    assert np.intersect1d(jaccard.part_keys(a, threshold), jaccard.part_keys(b, threshold)).size
+
+
+def test_shared_passages_join_no_neighbourhoods(spark, monkeypatch):
+    # Made-up texts: each one shares a half with the text before it and the other half with the next.
+    passages = [" ".join(f"p{i}w{k}" for k in range(60)) for i in range(40)]
+    rows = [(i, f"{passages[i]} {passages[(i + 1) % 40]}") for i in range(40)]
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 8)
+    sizes, visits = [], jaccard._visits
+    monkeypatch.setattr(jaccard, "_visits", lambda leading, grouped, large: sizes.append(large.count()) or visits(leading, grouped, large))
+    found = jaccard.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), 3, 0.9).collect()
+    assert sizes == [0] and all(r["n_links"] == 0 for r in found)
+
+
 def test_join_of_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string, class string, part string"
     assert jaccard.join_similar(spark.createDataFrame([], schema)).count() == 0

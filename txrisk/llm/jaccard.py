@@ -8,9 +8,12 @@ documents whose n-grams overlap its union of n-grams enough:
 2. *Lead.*  Linked sets share several of their smallest hashes, so only these
    are exchanged.  A class whose leading n-grams are too seldom held by any
    other class has no links and is left out.
-3. *Partition.*  Classes that still share a leading n-gram are neighbours, and
-   no link leaves a connected neighbourhood.  Large neighbourhoods are cut
-   into groups of similar classes.
+3. *Partition.*  Two linked sets differ in few n-grams, at most ``d``.  If a
+   hash deals the n-grams into more than ``d`` parts, some part is the same in
+   both sets.  Classes that share a part are neighbours, and no link leaves a
+   connected neighbourhood.  A common phrase joins no neighbourhoods, as whole
+   parts must agree, so they don't grow together as the corpus grows.  Large
+   ones are cut into groups of similar classes.
 4. *Bound.*  The matrix tells which leading n-grams each group's union holds.  A
    class's text is only sent to groups that hold enough of its own.
 5. *Open.*  Intersections are counted exactly among the documents that meet.
@@ -39,7 +42,8 @@ from txrisk.llm.words import mix, shingle_hashes, text_buffer, word_hashes
 BLOCK_DOCS = 2048
 BLOCK_GRAMS = 1 << 20
 STRIP, STRIP_GRAMS = 1024, 4096
-ROUNDS = 2
+BAND = 1.6
+RETRIES = 8
 TEXT_BYTES = 1 << 22
 FILTER_BITS = 1 << 26
 
@@ -79,6 +83,50 @@ def leading_grams(grams: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, i
     return grams[: n - least + _wanted(n, threshold)], _wanted(least, threshold)
 
 
+def _bands(n: int, threshold: Fraction) -> range:
+    """Size bands of all sets that can be the larger one of a link with a set of ``n``."""
+    band = lambda size: int(math.log(size) / math.log(BAND) + 1e-9)
+    return range(band(n), band(n / threshold) + 1)
+
+
+def _largest_difference(band: int, threshold: Fraction) -> int:
+    """N-grams that may differ between linked sets when the larger one is in ``band``."""
+    largest = math.ceil(BAND ** (band + 1))
+    return math.floor(2 * largest * (1 - threshold) / (1 + threshold))
+
+
+def part_keys(grams: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Hashes of the set's parts; two linked sets have at least one in common.
+
+    There are a few more parts than can differ, so that a common part remains
+    even if some are empty.  A set with more empty parts than that is dealt
+    out again with another hash, as is every set it could be linked with for
+    the same reason; empty parts only count after the last try.
+    """
+    keys = []
+    for band in _bands(len(grams), threshold):
+        differ = _largest_difference(band, threshold)
+        if differ == 0:
+            continue  # only equal sets can be linked, and those are one class
+        spare = 2 + differ // 12
+        parts = differ + 1 + spare
+        for attempt in range(RETRIES):
+            salt = mix(np.array([band * RETRIES + attempt + 1], dtype=np.uint64))
+            dealt = np.sort(mix(grams + salt))
+            edges = np.arange(parts + 1, dtype=np.float64) * (2.0**64 / parts)
+            cuts = np.searchsorted(dealt, edges[1:-1].astype(np.uint64))
+            cuts = np.concatenate([[0], cuts, [len(dealt)]])
+            sums = np.zeros(len(dealt) + 1, dtype=np.uint64)
+            np.cumsum(mix(dealt), out=sums[1:])
+            part = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(1, parts + 1, dtype=np.uint64) * salt)
+            full = cuts[1:] > cuts[:-1]
+            last = attempt == RETRIES - 1
+            keys.append(part if last else part[full])
+            if parts - full.sum() <= spare:
+                break
+    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+
+
 def _describe(size: int, kept: list[str]):
     """The columns ``kept``, the number of n-grams and the class of every document."""
 
@@ -116,20 +164,39 @@ def _leading(size: int, threshold: Fraction):
     return leading
 
 
+def _parts(size: int, threshold: Fraction, bitmap: Broadcast):
+    """(part, class) of every class that the bitmap may hold, once per batch."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, keys, nodes = set(), [], []
+            for grams in gram_sets(batch.column("text"), size):
+                if len(grams) and (node := class_id(grams)) not in seen and _may_hold(bitmap.value, node):
+                    seen.add(node)
+                    keys.append(part_keys(grams, threshold))
+                    nodes.append(np.full(len(keys[-1]), node, dtype=np.int64))
+            if keys:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["part", "class"]
+                )
+
+    return parts
+
+
 def _overlapping(leading: DataFrame) -> DataFrame:
-    """The shared rows of classes that have enough leading n-grams in common with all others together.
+    """(class, wanted, grams) of classes that have enough leading n-grams in common with all others together.
 
-    ``first`` is the smallest class that holds the n-gram.  A class that shares
-    only a passage with others falls short and takes no further part.  Both
-    sides of the join read the same columns, so one exchange serves both.
+    A class that shares only a passage with others falls short and takes no
+    further part.  Both sides of the join read the same columns, so one
+    exchange serves both.
     """
     dealt = leading.select("gram", "class", "wanted").repartition("gram")
     holder = F.struct("class", "wanted")
     holders = dealt.groupBy("gram").agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
-    several = holders.where("first < last").select("gram", F.col("first.class").alias("first"))
+    several = holders.where("first < last").select("gram")
     shared = dealt.join(several, "gram").dropDuplicates(["gram", "class"])
-    overlap = F.count(F.lit(1)).over(Window.partitionBy("class"))
-    return written(shared.withColumn("overlap", overlap).where("overlap >= wanted").drop("overlap"), "leading-grams")
+    classes = shared.groupBy("class").agg(F.first("wanted").alias("wanted"), F.collect_list("gram").alias("grams"))
+    return written(classes.where("size(grams) >= wanted"), "leading-grams")
 
 
 def _visits(leading: DataFrame, grouped: DataFrame, large: DataFrame) -> DataFrame:
@@ -141,14 +208,14 @@ def _visits(leading: DataFrame, grouped: DataFrame, large: DataFrame) -> DataFra
     A class visits its own group and those whose union has enough of its
     n-grams; it meets the members of another group in a piece of work of the two.
     """
-    rows = leading.join(grouped.join(large, "group").select("class", "group", "n_blocks"), "class")
-    heads = rows.groupBy("class", "group", "n_blocks").agg(F.min("gram").alias("head"))
+    heads = leading.join(grouped.join(large, "group").select("class", "group", "n_blocks"), "class").withColumn(
+        "head", F.array_min("grams")
+    )
     crowded = heads.groupBy("group", "head").agg(F.count(F.lit(1)).alias("alike"))
     salt = F.when(F.col("alike") > BLOCK_DOCS // 4, F.col("class")).otherwise(0)
-    blocks = heads.join(crowded, ["group", "head"]).select(
-        "class", F.pmod(F.xxhash64("head", salt), "n_blocks").cast("int").alias("block")
-    )
-    rows = written(rows.join(blocks, "class").select("group", "gram", "class", "wanted", "block"), "group-grams")
+    block = F.pmod(F.xxhash64("head", salt), "n_blocks").cast("int").alias("block")
+    blocks = written(heads.join(crowded, ["group", "head"]).select("group", "class", "wanted", "grams", block), "group-grams")
+    rows = blocks.select("group", "class", "wanted", "block", F.explode("grams").alias("gram"))
     matrix = rows.select("group", "gram", F.col("block").alias("other")).distinct()
     overlap = rows.join(matrix, ["group", "gram"]).groupBy("class", "block", "other", "wanted").count()
     return overlap.where("count >= wanted or block = other").select(
@@ -316,10 +383,12 @@ def link_classes(docs: DataFrame, size: int, threshold: float) -> tuple[DataFram
         F.min("doc_id").alias("lowest"), F.count(F.lit(1)).alias("members"), F.first("n_shingles").alias("grams")
     )
 
-    leading = docs.mapInArrow(_leading(size, limit), "gram long, class long, wanted int")
-    for _ in range(ROUNDS):
-        leading = _overlapping(leading)
-    neighbours = leading.select(F.col("class").alias("a"), F.col("first").alias("b")).where("a <> b").distinct()
+    context = docs.sparkSession.sparkContext
+    leading = _overlapping(docs.mapInArrow(_leading(size, limit), "gram long, class long, wanted int"))
+    bitmap = context.broadcast(_class_filter(leading))
+    parts = docs.mapInArrow(_parts(size, limit, bitmap), "part long, class long")
+    first = F.first("class").over(Window.partitionBy("part").orderBy("class"))
+    neighbours = parts.select(F.col("class").alias("a"), first.alias("b")).where("a <> b").distinct()
     groups = connected_components(neighbours).select(F.col("node").alias("class"), F.col("root").alias("group"))
 
     grouped = written(classes.join(groups, "class"), "grouped-classes")
@@ -329,7 +398,7 @@ def link_classes(docs: DataFrame, size: int, threshold: float) -> tuple[DataFram
         .select("group", F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("grams") / BLOCK_GRAMS)).alias("n_blocks"))
         .where("n_blocks > 1")
     )
-    bitmap = docs.sparkSession.sparkContext.broadcast(_class_filter(grouped))
+    bitmap = context.broadcast(_class_filter(grouped))
     texts = (
         docs.mapInArrow(_texts_by_class(size, bitmap), "class long, text string")
         .join(grouped.select("class", "group", "members"), "class")
