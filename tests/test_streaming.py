@@ -184,3 +184,15 @@ def test_hourly_windows_drop_rows_behind_the_watermark(spark):
     got = S.stream_hourly_windows_with_watermark(spark, "", output_path=out, source_path=os.path.join(landing, "*"))
     windows = {r["window_start"].hour: (r["rows"], r["total_amount"], r["finalised"]) for r in got.collect()}
     assert windows == {10: (1, 1.0, True), 11: (1, 16.0, False), 12: (1, 4.0, False)}
+
+
+def test_hourly_windows_read_many_files_in_few_batches(spark):
+    # Deliveries made up for the test, each in a file of its own.
+    landing, out = (tempfile.mkdtemp(prefix=p) for p in ("hourly-", "hourly-out-"))
+    rows = [_row(f"M{i}", 1, 1.0, text="2025-11-01 10:05:00") for i in range(24)]
+    spark.createDataFrame(rows, TRANSACTION_SCHEMA).repartition(24, "TransactionId").write.option(
+        "maxRecordsPerFile", 1
+    ).parquet(os.path.join(landing, "p"))
+    got = S.stream_hourly_windows_with_watermark(spark, "", output_path=out, source_path=os.path.join(landing, "*"), steps=3)
+    assert [(r["rows"], r["total_amount"]) for r in got.collect()] == [(24, 24.0)]
+    assert sum(name.startswith("batch=") for name in os.listdir(f"{out}/windows")) <= 6

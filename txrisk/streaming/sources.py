@@ -21,6 +21,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files at ``path``, which may be a pattern."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(fs.getContentSummary(found.getPath()).getLength() for found in fs.globStatus(p) or [])
+
+
 def table_stream(
     spark: SparkSession,
     data_dir: str,
