@@ -120,3 +120,13 @@ def test_weighted_medians_equal_those_of_repeated_rows(spark, limit):
     assert got["x"]["mean"] == pytest.approx(statistics.fmean(values))
     assert got["x"]["var_pop"] == pytest.approx(statistics.pvariance(values))
     assert got["nothing"] == {"n": 0, "mean": None, "var_pop": None, "q": {0.5: None}}
+
+
+def test_deliveries_are_compared_after_the_exchange_only(spark):
+    from txrisk.plans.ingest import distinct_deliveries
+
+    rows = [("A", 1, 2.0), ("A", 1, 2.0), ("A", 1, 3.0), (None, 1, None), (None, 1, None)]
+    found = distinct_deliveries(spark.createDataFrame(rows, "TransactionId string, ingested_at int, Amount double"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.split("Exchange", 1)[1].split("Initial Plan")[0]
