@@ -62,6 +62,13 @@ def test_assign_parts_exact_and_deterministic(spark, limit):
     assert sorted(map(key, out.collect())) == sorted(map(key, again.collect()))
 
 
+def test_parts_of_distinct_rows_are_told_in_place(spark):
+    df = spark.range(500).selectExpr("cast(id as string) as id", "id % 2 as label")
+    out = S.assign_parts(df, "label", ["id"], 42, lambda c, n: [n // 5], limit=40)
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in out.groupBy("label", "part").count().collect()} == {(0, 0, 50), (0, 1, 200), (1, 0, 50), (1, 1, 200)}
+
+
 def test_quotas_by_largest_remainder():
     assert S.test_quotas({0: 23250, 1: 3168}) == {0: 4650, 1: 634}
     assert S.test_quotas({0: 199, 1: 94}) == {0: 40, 1: 19}
