@@ -62,6 +62,29 @@ def test_many_features_reach_the_same_optimum(spark, small_dir, monkeypatch):
     assert np.allclose(newton.coefficients, gradual.coefficients, atol=1e-4)
 
 
+def test_large_tables_start_from_a_sample_and_reach_the_same_optimum(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(8000, 3))
+    y = (x @ [1.0, -2.0, 0.5] + rng.logistic(size=8000) > 1).astype(float)
+    rows = [(row.tolist(), label) for row, label in zip(x, y.tolist())]
+    train = T.ArrayToVector().transform(spark.createDataFrame(rows, "features array<double>, label double"))
+    passes, newton = [], T._newton
+
+    def counted(sums, *args):
+        own = []
+        weights = newton(lambda w: own.append(w) or sums(w), *args)
+        passes.append(len(own))
+        return weights
+
+    monkeypatch.setattr(T, "_newton", counted)
+    from_zero, _ = T.fit_logistic(train)
+    monkeypatch.setattr(T, "START_NUMBERS", 4000)
+    from_sample, _ = T.fit_logistic(train)
+    assert len(passes) == 3 and passes[2] < passes[0]
+    assert np.allclose(from_zero.coefficients, from_sample.coefficients, atol=1e-9)
+    assert np.allclose([from_sample.intercept, *from_sample.coefficients], newton_logistic(x, y), atol=1e-7)
+
+
 def test_saved_model_scores_the_same_after_reload(spark, small_dir):
     rows, stats = Fe.labelled_feature_rows(spark, small_dir)
     model, _ = T.fit_logistic(T.training_frame(rows, stats))
