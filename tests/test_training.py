@@ -85,6 +85,12 @@ def test_large_tables_start_from_a_sample_and_reach_the_same_optimum(spark, monk
     assert np.allclose([from_sample.intercept, *from_sample.coefficients], newton_logistic(x, y), atol=1e-7)
 
 
+def test_joining_customers_reads_only_the_columns_used(spark, small_dir):
+    rows, _ = Fe.labelled_feature_rows(spark, small_dir)
+    plan = rows.select("Amount", "is_high_risk")._jdf.queryExecution().executedPlan().toString()
+    assert "ingested_at" in plan and "SubscriptionId" not in plan
+
+
 def test_saved_model_scores_the_same_after_reload(spark, small_dir):
     rows, stats = Fe.labelled_feature_rows(spark, small_dir)
     model, _ = T.fit_logistic(T.training_frame(rows, stats))
