@@ -113,6 +113,19 @@ def test_shared_passages_join_no_neighbourhoods(spark, monkeypatch):
     assert sizes == [0] and all(r["n_links"] == 0 for r in found)
 
 
+def test_common_phrases_hold_no_neighbourhood_together(spark, monkeypatch):
+    # Made-up texts: pairs of near copies that all end with one phrase and are taken for neighbours.
+    texts = [" ".join(f"t{i}w{k}" for k in range(60)) + " a phrase in all texts" for i in range(20)]
+    rows = [(2 * i + k, text + " end" * k) for i, text in enumerate(texts) for k in range(2)]
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 8)
+    monkeypatch.setattr(jaccard, "part_keys", lambda grams, threshold: np.ones(1, np.uint64))
+    sizes, visits = [], jaccard._visits
+    monkeypatch.setattr(jaccard, "_visits", lambda leading, grouped, large: sizes.append(large.count()) or visits(leading, grouped, large))
+    found = jaccard.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), 3, 0.9).collect()
+    assert sizes == [0]
+    assert {r["doc_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (1, i - i % 2) for i in range(40)}
+
+
 def test_join_of_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string, class string, part string"
     assert jaccard.join_similar(spark.createDataFrame([], schema)).count() == 0

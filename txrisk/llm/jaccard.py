@@ -11,9 +11,10 @@ documents whose n-grams overlap its union of n-grams enough:
 3. *Partition.*  Two linked sets differ in few n-grams, at most ``d``.  If a
    hash deals the n-grams into more than ``d`` parts, some part is the same in
    both sets.  Classes that share a part are neighbours, and no link leaves a
-   connected neighbourhood.  A common phrase joins no neighbourhoods, as whole
-   parts must agree, so they don't grow together as the corpus grows.  Large
-   ones are cut into groups of similar classes.
+   connected neighbourhood.  A common phrase seldom joins neighbourhoods, as
+   whole parts must agree.  Small parts may still chain unrelated classes, so
+   large neighbourhoods are taken apart once more by the rarest leading n-grams
+   of their members.  What stays large is cut into groups of similar classes.
 4. *Bound.*  The matrix tells which leading n-grams each group's union holds.  A
    class's text is only sent to groups that hold enough of its own.
 5. *Open.*  Intersections are counted exactly among the documents that meet.
@@ -199,6 +200,41 @@ def _overlapping(leading: DataFrame) -> DataFrame:
     return written(classes.where("size(grams) >= wanted"), "leading-grams")
 
 
+def _neighbourhoods(keys: DataFrame) -> DataFrame:
+    """(class, group): classes that share a row of ``keys`` (``class`` and what it is filed under) are connected."""
+    shared = [c for c in keys.columns if c != "class"]
+    first = F.first("class").over(Window.partitionBy(*shared).orderBy("class"))
+    neighbours = keys.select(F.col("class").alias("a"), first.alias("b")).where("a <> b").distinct()
+    return connected_components(neighbours).select(F.col("node").alias("class"), F.col("root").alias("group"))
+
+
+def _large(grouped: DataFrame) -> DataFrame:
+    """(group, n_blocks) of neighbourhoods too large for one task."""
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("grams") / BLOCK_GRAMS))
+    return grouped.groupBy("group").agg(blocks.alias("n_blocks")).where("n_blocks > 1")
+
+
+def _rarest(leading: DataFrame, members: DataFrame) -> DataFrame:
+    """(group, gram, class): the rarest leading n-grams of every class, one of which any linked class has too.
+
+    Only n-grams that another member of the neighbourhood holds count.  Linked
+    classes have at least ``wanted`` of them in common.  In an order that holds
+    for both, from rare to frequent, the first common one then has ``wanted - 1``
+    others behind it.  Frequent n-grams come last, so that a phrase held by
+    unrelated classes seldom connects them.
+    """
+    rows = leading.join(members, "class").select("group", "class", "wanted", F.explode("grams").alias("gram"))
+    holders = rows.groupBy("group", "gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranked = (
+        rows.join(holders, ["group", "gram"])
+        .groupBy("group", "class", "wanted")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("ranked"))
+        .where("size(ranked) >= wanted")
+    )
+    rarest = F.slice("ranked", F.lit(1), F.size("ranked") - F.col("wanted") + 1)
+    return ranked.select("group", "class", F.explode(rarest.getField("gram")).alias("gram"))
+
+
 def _visits(leading: DataFrame, grouped: DataFrame, large: DataFrame) -> DataFrame:
     """Where the classes of large neighbourhoods go: (class, block, left, right).
 
@@ -387,17 +423,13 @@ def link_classes(docs: DataFrame, size: int, threshold: float) -> tuple[DataFram
     leading = _overlapping(docs.mapInArrow(_leading(size, limit), "gram long, class long, wanted int"))
     bitmap = context.broadcast(_class_filter(leading))
     parts = docs.mapInArrow(_parts(size, limit, bitmap), "part long, class long")
-    first = F.first("class").over(Window.partitionBy("part").orderBy("class"))
-    neighbours = parts.select(F.col("class").alias("a"), first.alias("b")).where("a <> b").distinct()
-    groups = connected_components(neighbours).select(F.col("node").alias("class"), F.col("root").alias("group"))
-
-    grouped = written(classes.join(groups, "class"), "grouped-classes")
-    large = (
-        grouped.groupBy("group")
-        .agg(F.count(F.lit(1)).alias("docs"), F.sum("grams").alias("grams"))
-        .select("group", F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("grams") / BLOCK_GRAMS)).alias("n_blocks"))
-        .where("n_blocks > 1")
+    near = written(classes.join(_neighbourhoods(parts), "class"), "near-classes")
+    crowd = near.join(_large(near), "group", "left_semi")
+    closer = _neighbourhoods(_rarest(leading, crowd.select("class", "group")))
+    grouped = written(
+        near.join(_large(near), "group", "left_anti").unionByName(crowd.drop("group").join(closer, "class")), "grouped-classes"
     )
+    large = _large(grouped)
     bitmap = context.broadcast(_class_filter(grouped))
     texts = (
         docs.mapInArrow(_texts_by_class(size, bitmap), "class long, text string")
