@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from txrisk.operators import divergence as D
+from txrisk.operators import profiling as P
 from txrisk.operators.encoding import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 
@@ -20,3 +21,10 @@ def test_bins_are_counted_without_a_row_per_feature(spark):
     found = {(r["feature"], r["bin"]): (r["first"], r["second"]) for r in counts.collect()}
     assert {b: n for (f, b), n in found.items() if f == "Amount"} == {None: (1, 1), "0": (1, 1), "1": (2, 1), "3": (0, 1)}
     assert found["Value", "0"] == found["ChannelId", "a"] == (4, 4)
+
+
+def test_value_counts_bring_equal_values_together_before_keeping_them(spark):
+    rows = spark.createDataFrame([("a", "x"), ("a", None), ("b", "x")], "p string, q string")
+    counts = P.value_counts(rows, ["p", "q"])
+    assert "HashAggregate" not in plan(counts).split("Exchange", 1)[1]
+    assert sorted(map(tuple, counts.collect())) == [("p", "a", 2), ("p", "b", 1), ("q", "x", 2)]
