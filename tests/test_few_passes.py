@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from txrisk.operators import divergence as D
 from txrisk.operators import profiling as P
 from txrisk.operators.encoding import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from txrisk.plans import profiling as Pr
 
 
 def plan(df) -> str:
@@ -28,3 +29,12 @@ def test_value_counts_bring_equal_values_together_before_keeping_them(spark):
     counts = P.value_counts(rows, ["p", "q"])
     assert "HashAggregate" not in plan(counts).split("Exchange", 1)[1]
     assert sorted(map(tuple, counts.collect())) == [("p", "a", 2), ("p", "b", 1), ("q", "x", 2)]
+
+
+def test_report_works_out_quartiles_once(spark, small_dir, tmp_path, monkeypatch):
+    asked = []
+    column_stats = P.column_stats
+    monkeypatch.setattr(P, "column_stats", lambda df, columns, *a, **k: asked.append(list(columns)) or column_stats(df, columns, *a, **k))
+    index = Pr.profile_transactions_report(spark, small_dir, str(tmp_path)).collect()
+    assert [r["view"] for r in index] == Pr.REPORT_VIEWS
+    assert len(asked) == 2 and ["activity"] in asked
